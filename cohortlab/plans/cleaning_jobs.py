@@ -18,6 +18,31 @@ from cohortlab.sources import stage, tables
 NOT_CATEGORIES = ("PTID", "EXAMDATE", "EXAMDATE_bl", "update_stamp")
 
 
+# Reference SQL (DuckDB) of sort_visits: subject, parsed exam date (missing
+# last), then row key; position counts from 1 in that order.
+SORT_VISITS_SQL = r"""
+WITH parsed AS (
+  SELECT row_id, RID,
+         TRY_CAST(regexp_extract(EXAMDATE, '(\d{4})[^0-9](\d{1,2})[^0-9](\d{1,2})', 1) || '-' ||
+                  lpad(regexp_extract(EXAMDATE, '(\d{4})[^0-9](\d{1,2})[^0-9](\d{1,2})', 2), 2, '0') || '-' ||
+                  lpad(regexp_extract(EXAMDATE, '(\d{4})[^0-9](\d{1,2})[^0-9](\d{1,2})', 3), 2, '0') AS DATE)
+           AS exam_date
+  FROM visit_records
+)
+SELECT row_id, RID, exam_date,
+       ROW_NUMBER() OVER (ORDER BY RID, exam_date NULLS LAST, row_id) AS position
+FROM parsed
+"""
+
+# Reference SQL (DuckDB) of one_hot_diagnosis: DX coded CN 0, MCI 1, Dementia 2.
+ONE_HOT_DIAGNOSIS_SQL = """
+SELECT row_id,
+       CASE DX WHEN 'CN' THEN [1.0, 0.0, 0.0] WHEN 'MCI' THEN [0.0, 1.0, 0.0]
+               WHEN 'Dementia' THEN [0.0, 0.0, 1.0] END::DOUBLE[] AS onehot
+FROM visit_records
+"""
+
+
 def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned visit rows (lazy, not yet written)."""
     return clean.clean_visits(visits(spark, data_dir), tables.code_book(spark, data_dir))

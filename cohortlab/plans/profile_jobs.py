@@ -15,6 +15,36 @@ from cohortlab.plans.inputs import COGNITIVE, visits
 from cohortlab.sources import tables
 
 
+# Reference SQL (DuckDB, tables as views under their names) for the default
+# parameters of the queries below; tests compare the Spark jobs with it.
+VALUE_COUNTS_SQL = """
+SELECT CAST(DX AS VARCHAR) AS value, COUNT(*) AS n,
+       CAST(COUNT(*) AS DOUBLE) / SUM(COUNT(*)) OVER () AS share
+FROM visit_records
+WHERE DX IS NOT NULL AND DX NOT IN ('NA', '<NA>')
+GROUP BY DX
+"""
+
+DISTINCT_VALUES_SQL = """
+SELECT DISTINCT CAST(DX_bl AS VARCHAR) AS value FROM visit_records
+"""
+
+DIAGNOSIS_CROSSTAB_SQL = """
+SELECT DX_bl AS a, DX AS b, COUNT(*) AS n
+FROM visit_records
+WHERE DX_bl IS NOT NULL AND DX_bl NOT IN ('NA', '<NA>')
+  AND DX IS NOT NULL AND DX NOT IN ('NA', '<NA>')
+GROUP BY DX_bl, DX
+"""
+
+COLUMNS_AGREE_SQL = """
+SELECT 'M' AS a, 'Month' AS b,
+       COALESCE(BOOL_AND(M IS NOT NULL AND Month IS NOT NULL AND NOT isnan(M) AND NOT isnan(Month)
+                         AND M = Month), TRUE) AS agree
+FROM visit_records
+"""
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.column_profile(visits(spark, data_dir))
 
