@@ -224,3 +224,30 @@ def information_value(numeric_long: DataFrame, text_long: DataFrame | None, labe
     iv = j.groupBy("feature").agg(F.sum((pe - pn) * F.log(pe / pn)).alias("iv"),
                                   F.count(F.lit(1)).alias("bins"))
     return iv.orderBy(F.col("iv").desc())
+
+
+# ---- per-feature report ------------------------------------------------------
+
+def feature_report(numeric_long: DataFrame, text_long: DataFrame | None, distinct: DataFrame, label: str,
+                   classes: list[str], pairs: list[tuple[str, str]], event: str,
+                   non_event: str) -> DataFrame:
+    """One row per feature: information value (``event`` against
+    ``non_event``), conditional Gini and entropy, distinct count, the rank-sum
+    p-value of each class pair (numeric features) and the chi-square p-value
+    of the label against the feature's values. Every metric is its own small
+    per-feature aggregate; they are joined on the feature name."""
+    iv = information_value(numeric_long, text_long, label, event, non_event).select("feature", "iv")
+    imp = split_impurity(numeric_long, text_long, label, classes)
+    mw = mann_whitney(numeric_long.where(F.col("value").isNotNull()), label, pairs)
+    tags = [f"p_{a}_{b}" for a, b in pairs]
+    mw_wide = (mw.withColumn("pair", F.concat(F.lit("p_"), F.col("group1"), F.lit("_"), F.col("group2")))
+               .groupBy("feature").pivot("pair", tags).agg(F.first("p")))
+    as_text = numeric_long.select(label, "feature", (F.col("value") + F.lit(0.0)).cast("string").alias("value"))
+    if text_long is not None:
+        as_text = as_text.unionByName(text_long.select(label, "feature", "value"))
+    chi = chi_square(as_text.where(F.col("value").isNotNull()), label, classes).select(
+        "feature", F.col("p").alias("chi2_p"))
+    out = distinct
+    for t in (iv, imp, mw_wide, chi):
+        out = out.join(t, "feature", "left")
+    return out.select("feature", "iv", "gini", "entropy", "distinct", *tags, "chi2_p")
