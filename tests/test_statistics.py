@@ -103,3 +103,18 @@ def test_studentized_range_known_values():
     assert qtukey(0.95, 3, 10) == pytest.approx(3.877, abs=2e-3)
     assert qtukey(0.95, 5, 20) == pytest.approx(4.232, abs=2e-3)
     assert tukey_sf(3.877, 3, 10) == pytest.approx(0.05, abs=1e-3)
+
+
+def test_pooled_moments_equal_direct(spark):
+    rows = [("c1", "t1", 1.0), ("c1", "t1", 2.0), ("c1", "t2", 5.0), ("c1", "t2", 7.0), ("c1", "t2", 6.0),
+            ("c2", "t3", 10.0), ("c2", "t4", 12.0), ("c2", "t4", None), ("c2", "t4", 11.5)]
+    df = spark.createDataFrame(rows, "cohort string, transition string, v double")
+    fine = cohorts.group_moments(df, F.col("cohort"), F.col("transition"), ["v"])
+    pooled = {r.grp: (r.n, r.mean, r.ss) for r in cohorts.pool_moments(fine, "between").collect()}
+    direct = {r.grp: (r.n, r.mean, r.ss) for r in
+              cohorts.group_moments(df, F.lit("between"), F.col("cohort"), ["v"]).collect()}
+    assert set(pooled) == set(direct) == {"c1", "c2"}
+    for g in direct:
+        assert pooled[g][0] == direct[g][0]
+        assert pooled[g][1] == pytest.approx(direct[g][1])
+        assert pooled[g][2] == pytest.approx(direct[g][2])
