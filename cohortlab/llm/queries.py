@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cohortlab.llm import ngram_join
+from cohortlab.llm import decontaminate, ngram_join
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -14,3 +14,11 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def linked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set size and group of every document; 4-word shingles, similarity 0.85 or more."""
     return ngram_join.linked_documents(_table(spark, data_dir, "documents"), words=4, percent=85)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that lie inside a 10-word window of a benchmark item."""
+    found = decontaminate.find_contamination(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    items = F.array_join(F.sort_array(F.transform("items", lambda item: item.cast("string"))), ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(items, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
