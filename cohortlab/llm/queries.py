@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cohortlab.llm import decontaminate, ngram_join
+from cohortlab.llm import decontaminate, line_dedup, ngram_join
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,3 +22,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     items = F.array_join(F.sort_array(F.transform("items", lambda item: item.cast("string"))), ",")
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(items, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line of the corpus."""
+    return line_dedup.drop_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
