@@ -12,9 +12,9 @@ others, so a large group of copies costs its size and not its square.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from cohortlab.llm.expressions import bind, gram_hash, gram_starts, split_words
+from cohortlab.llm.expressions import SPACES, bind, gram_hash, gram_starts, split_words
 from cohortlab.session import cut_lineage
 
 TOKEN_WORDS = 5
@@ -65,21 +65,21 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     with the same doc_id and text count as one document.
     """
     lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias(
-        "line_no", "line")).where(F.length(F.translate("line", " \t\x0b\x0c\r", "")) > 0)
+        "line_no", "line")).where(F.length(F.trim("line", F.lit(" " + SPACES))) > 0)
     lines = lines.withColumn("name", F.xxhash64("line"))
     place = F.struct("doc_id", "text_hash", "line_no")
     names = cut_lineage(lines.groupBy("name").agg(
         F.min(place).alias("first"), (F.min(place) != F.max(place)).alias("again")))
 
-    ordered = F.sort_array(F.transform(_tokens(F.col("line")), lambda t: F.shiftleft(
-        F.get("rarity", t.bitwiseAND(BUCKETS - 1).cast("int")), 51).bitwiseOR(F.shiftrightunsigned(t, 13))))
+    ordered = F.sort_array(F.transform(_tokens(F.col("line")), lambda t: F.shiftleft(F.coalesce(
+        F.get("rarity", t.bitwiseAND(BUCKETS - 1).cast("int")), F.lit(0)), 51).bitwiseOR(F.shiftrightunsigned(t, 13))))
     rows = lines.select("name", "line", _rarity(lines).alias("rarity")).select("name", ordered.alias("tokens"))
     rows = rows.withColumn("n", F.size("tokens"))
     prefix = F.slice("tokens", F.lit(1), F.col("n") - _need(F.col("n"), percent) + 1)
     meets = rows.select("name", "n", F.posexplode(prefix).alias("at", "token"))
-    meets = meets.groupBy("token", "name").agg(F.first("n").alias("n"), F.first("at").alias("at"))
-    shared = meets.groupBy("token").agg(F.count("*").alias("size")).where("size > 1").select("token")
-    meets = cut_lineage(meets.join(shared, "token").join(names.select("name", "first"), "name"))
+    meets = meets.repartition("token").groupBy("token", "name").agg(F.first("n").alias("n"), F.first("at").alias("at"))
+    shared = meets.withColumn("size", F.count("*").over(Window.partitionBy("token"))).where("size > 1").drop("size")
+    meets = cut_lineage(shared.join(names.select("name", "first"), "name"))
 
     wanted = meets.select("name").distinct()
     sets = lines.select("name", "line").join(wanted, "name").groupBy("name").agg(F.first("line").alias("line"))

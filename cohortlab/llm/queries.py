@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cohortlab.llm import decontaminate, line_dedup, ngram_join
+from cohortlab.llm import decontaminate, importance, line_dedup, ngram_join, quality_rules as quality
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -27,3 +27,30 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that repeat an earlier line of the corpus."""
     return line_dedup.drop_repeated_lines(_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def _with_labels(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """doc_id and text with two conditions, null without a label: good (quality) and trusted (good and not toxic)."""
+    good = F.col("quality") == 1
+    labels = _table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        F.min(good).alias("good"), F.min(good & (F.col("toxic") == 0)).alias("trusted"))
+    return docs.select("doc_id", "text").join(labels, "doc_id", "left")
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics and keep-or-drop verdict of every document."""
+    verdicts = quality.quality_verdicts(
+        _with_labels(spark, _table(spark, data_dir, "documents"), data_dir), F.col("trusted"))
+    return verdicts.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                           "base_failed", "kept", "score")
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-importance of every document and whether resampling keeps it."""
+    return sample_documents(spark, _table(spark, data_dir, "documents"), data_dir).select(
+        "doc_id", "log_importance", "kept")
+
+
+def sample_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Resamples documents towards the trusted ones, keeping as large a share as has a label of good quality."""
+    return importance.resample(_with_labels(spark, docs, data_dir), F.col("trusted"), F.col("good"))
