@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cohortlab.llm import decontaminate, importance, line_dedup, ngram_join, quality_rules as quality
+from cohortlab.llm import (decontaminate, html_text, importance, line_dedup, ngram_join, packing,
+                           quality_rules as quality, sharding, warc)
+from cohortlab.session import job_folder
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -54,3 +58,32 @@ def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Resamples documents towards the trusted ones, keeping as large a share as has a label of good quality."""
     return importance.resample(_with_labels(spark, docs, data_dir), F.col("trusted"), F.col("good"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document piece in training sequences of up to 2048 tokens.
+
+    The environment variable TOKENIZER_DIR names the folder of the vocabulary.
+    """
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return packing.pack_documents(_table(spark, data_dir, "documents"), ranks)
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page and its number of characters."""
+    pages = html_text.extract_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shard 0 to 7 of every document by its key, and the shard it would have among nine."""
+    shards = sharding.shard_documents(_table(spark, data_dir, "documents"), 8)
+    return shards.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all pages to archives in a new folder of the checkpoint store and lists the records read back."""
+    folder = job_folder(spark, "page-archives")
+    manifest = warc.write_archives(_table(spark, data_dir, "pages"), folder)
+    return warc.read_archives(manifest, folder).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
