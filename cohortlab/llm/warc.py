@@ -55,7 +55,7 @@ def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, s
 def _writer(folder: str, roll_bytes: int, date: str) -> Callable:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
-        shard, number, out, done = None, 0, None, []
+        shard, number, out, done, again = None, 0, None, [], {}
 
         def finish() -> None:
             if out is not None:
@@ -64,6 +64,10 @@ def _writer(folder: str, roll_bytes: int, date: str) -> Callable:
 
         for batch in batches:
             for row in batch.to_pylist():
+                key = row["page_id"], row["payload_digest"]
+                if not row["page"]:
+                    again = {key: row["refers_to"]}
+                    continue
                 if out is None or row["range"] != shard or out.tell() >= roll_bytes:
                     finish()
                     number = number + 1 if row["range"] == shard else 0
@@ -72,7 +76,7 @@ def _writer(folder: str, roll_bytes: int, date: str) -> Callable:
                     out = store.open_output_stream(f"{root}/{done[-1][1]}", compression=None)
                 payload = (row["html"] or "").encode()
                 out.write(_record(row["page_id"], row["url"], payload, row["payload_digest"], len(payload),
-                                  row["refers_to"], date))
+                                  again.get(key), date))
                 done[-1][2] += 1
         finish()
         names = ["file", "temporary", "records", "bytes"]
@@ -94,7 +98,7 @@ def _renamer(folder: str) -> Callable:
     return rename
 
 
-def write_archives(pages: DataFrame, folder: str, roll_bytes: int = 64 << 20, pages_per_range: int = 50_000,
+def write_archives(pages: DataFrame, folder: str, roll_bytes: int = 64 << 20, pages_per_range: int = 4_000,
                    date: str = "2000-01-01T00:00:00Z") -> DataFrame:
     """Writes a record for every row of ``pages`` below the new folder ``folder`` and returns the manifest.
 
@@ -118,10 +122,13 @@ def write_archives(pages: DataFrame, folder: str, roll_bytes: int = 64 << 20, pa
     def range_of(page_id: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(edges, page_id.fillna(-1).to_numpy(), side="right").astype(np.int32))
 
-    refers = F.when(~F.col("page_id").eqNullSafe(F.col("first_id")), F.col("first_id"))
-    rows = rows.join(first, "payload_digest", "left").select(
-        "page_id", "url", "html", "payload_digest", refers.alias("refers_to"), range_of("page_id").alias("range"))
-    rows = rows.repartition(max(ranges, 1), "range").sortWithinPartitions("range", "page_id", "payload_digest", "url")
+    # a short row before each revisit says what it refers to, so whole pages are shuffled only once
+    again = rows.select("page_id", "payload_digest").join(first, "payload_digest").where(
+        ~F.col("page_id").eqNullSafe(F.col("first_id"))).distinct()
+    rows = rows.drop("size").withColumns({"refers_to": F.lit(None).cast("long"), "page": F.lit(True)}).unionByName(
+        again.withColumnRenamed("first_id", "refers_to").withColumn("page", F.lit(False)), allowMissingColumns=True)
+    rows = rows.withColumn("range", range_of("page_id")).repartition(max(ranges, 1), "range").sortWithinPartitions(
+        "range", "page_id", "payload_digest", "page", "url")
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root)
     rows.mapInArrow(_writer(folder, roll_bytes, date), MANIFEST).write.parquet(f"{folder}/manifest")
