@@ -19,15 +19,16 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from cohortlab.llm.components import connected_components
 from cohortlab.llm.hashing import shingle_sets
 from cohortlab.session import cut_lineage
 
 BUCKETS = 1 << 16
-BITMAP_BITS = 1024
+BITMAP_BITS = 512
 TILE_ROWS = 1 << 13
+BROADCAST_ROWS = 1 << 20
 
 
 def _need(n, percent: int):
@@ -72,7 +73,7 @@ def _sketches(size: int, percent: int, frequency: np.ndarray) -> Callable:
             n, signature, bitmaps, prefixes = [], [], [], []
             for grams in shingle_sets(batch.column(1), size, lower=True):
                 flags = np.zeros(BITMAP_BITS, dtype=bool)
-                flags[(grams >> np.uint64(54)).astype(np.int64)] = True
+                flags[(grams >> np.uint64(55)).astype(np.int64)] = True
                 keep = len(grams) - _need(len(grams), percent) + 1 if len(grams) else 0
                 bucket = grams & np.uint64(BUCKETS - 1)
                 order = (rank[bucket.astype(np.int64)] << np.uint64(48)) | (grams >> np.uint64(16))
@@ -179,6 +180,18 @@ def _candidates(rows: DataFrame, percent: int, forest: bool) -> DataFrame:
     return sorted_rows.mapInArrow(_compare(percent, forest), "a long, b long").distinct()
 
 
+def _packed(grams: np.ndarray) -> bytes:
+    """The upper 48 bits of each sorted hash."""
+    return grams.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def _unpacked(data: pa.Scalar) -> np.ndarray:
+    packed = np.frombuffer(data.as_buffer(), np.uint8).reshape(-1, 6)
+    out = np.zeros((len(packed), 8), np.uint8)
+    out[:, :6] = packed
+    return out.view(np.uint64).ravel()
+
+
 def _arrays(size: int) -> Callable:
     def arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,7 +199,7 @@ def _arrays(size: int) -> Callable:
             same = np.array([_signature(s) for s in sets]) == batch.column(0).to_numpy()
             yield pa.record_batch(
                 [batch.column(0).filter(pa.array(same)),
-                 pa.array([s.tobytes() for s, ok in zip(sets, same) if ok], pa.binary())], names=["class", "grams"])
+                 pa.array([_packed(s) for s, ok in zip(sets, same) if ok], pa.binary())], names=["class", "grams"])
 
     return arrays
 
@@ -196,7 +209,7 @@ def _verify(percent: int) -> Callable:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column(2), batch.column(3)):
-                a, b = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+                a, b = _unpacked(x), _unpacked(y)
                 at = np.searchsorted(b, a)
                 both = int((b[np.minimum(at, len(b) - 1)] == a).sum())
                 keep.append(100 * both >= percent * (len(a) + len(b) - both))
@@ -219,22 +232,23 @@ def linked_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     frequency = gram_frequencies(docs, words)
     sketches = cut_lineage(docs.select("doc_id", "text").mapInArrow(
         _sketches(words, percent, frequency), "doc_id long, n long, class long, bitmap binary, prefix array<long>"))
-    classes = sketches.where("n > 0").groupBy("class").agg(
-        F.min("doc_id").alias("first_id"), F.first("n").alias("n"), F.first("bitmap").alias("bitmap"),
-        F.first("prefix").alias("prefix"))
-    grams = classes.select("class", F.explode("prefix").alias("gram"))
-    shared = grams.groupBy("gram").agg(F.count("*").alias("size")).where("size > 1")
-    met = grams.join(shared, "gram").join(classes.select("class", "n", "bitmap"), "class").withColumn(
-        "root", F.col("class"))
+    classes = cut_lineage(sketches.where("n > 0").groupBy("class").agg(
+        F.min("doc_id").alias("first_id"), F.first("n").alias("n"), F.first("bitmap").alias("bitmap")))
+    grams = sketches.where("n > 0").select("class", F.explode("prefix").alias("gram")).repartition("gram")
+    met = grams.distinct().withColumn("size", F.count("*").over(Window.partitionBy("gram"))).where("size > 1")
     met = cut_lineage(met)
-    first = cut_lineage(_candidates(met, percent, forest=True))
+    bitmaps = classes.select("class", "n", "bitmap")
+    own = met.join(bitmaps, "class").withColumn("root", F.col("class"))
+    first = cut_lineage(_candidates(own, percent, forest=True))
 
     # every class with a possible partner is in the forest, so its n-grams are read once for both passes
-    open_classes = first.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    open_classes = cut_lineage(first.select(F.explode(F.array("a", "b")).alias("class")).distinct())
     sources = classes.select("class", "first_id").join(open_classes, "class")
-    arrays = docs.select("doc_id", "text").join(sources, F.col("doc_id").eqNullSafe(F.col("first_id"))).select(
-        "class", "text").mapInArrow(_arrays(words), "class long, grams binary")
-    arrays = cut_lineage(arrays.groupBy("class").agg(F.first("grams").alias("grams")))
+    if open_classes.count() <= BROADCAST_ROWS:  # else Spark shuffles the texts to them
+        sources = F.broadcast(sources)
+    arrays = cut_lineage(docs.select("doc_id", "text").join(
+        sources, F.col("doc_id").eqNullSafe(F.col("first_id"))).select("class", "text").mapInArrow(
+            _arrays(words), "class long, grams binary"))
 
     def real(pairs: DataFrame) -> DataFrame:
         joined = pairs.join(arrays.select(F.col("class").alias("a"), F.col("grams").alias("x")), "a").join(
@@ -244,7 +258,7 @@ def linked_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
 
     links = cut_lineage(real(first))
     roots = cut_lineage(connected_components(links))
-    rest = met.drop("root", "size").join(open_classes, "class").join(
+    rest = met.drop("size").join(open_classes, "class").join(bitmaps, "class").join(
         roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     apart = rest.groupBy("gram").agg(F.count("*").alias("size"), F.min("root").alias("lo"), F.max("root").alias("hi"))
     rest = rest.join(apart.where("lo <> hi").select("gram", "size"), "gram")
