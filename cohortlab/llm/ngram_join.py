@@ -251,8 +251,11 @@ def linked_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
             _arrays(words), "class long, grams binary"))
 
     def real(pairs: DataFrame) -> DataFrame:
-        joined = pairs.join(arrays.select(F.col("class").alias("a"), F.col("grams").alias("x")), "a").join(
-            arrays.select(F.col("class").alias("b"), F.col("grams").alias("y")), "b").select("a", "b", "x", "y")
+        if pairs.count() <= BROADCAST_ROWS:  # then only the arrays that a pair needs are shuffled, once for each
+            pairs = F.broadcast(pairs)
+        left = arrays.join(pairs, F.col("class") == F.col("a")).select("a", "b", F.col("grams").alias("x"))
+        right = arrays.join(pairs, F.col("class") == F.col("b")).select("a", "b", F.col("grams").alias("y"))
+        joined = left.join(right, ["a", "b"])
         return joined.mapInArrow(_verify(percent), "a long, b long").select(
             F.col("a").alias("u"), F.col("b").alias("v"))
 
@@ -262,7 +265,7 @@ def linked_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
         roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     apart = rest.groupBy("gram").agg(F.count("*").alias("size"), F.min("root").alias("lo"), F.max("root").alias("hi"))
     rest = rest.join(apart.where("lo <> hi").select("gram", "size"), "gram")
-    second = cut_lineage(real(_candidates(rest, percent, forest=False)))
+    second = cut_lineage(real(cut_lineage(_candidates(rest, percent, forest=False))))
     if not second.isEmpty():
         roots = connected_components(links.unionByName(second))
 
