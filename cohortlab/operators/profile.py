@@ -165,25 +165,24 @@ def crosstab(df: DataFrame, a: str, b: str) -> DataFrame:
             .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")))
 
 
+def _bin_of(value: Column, lo: Column, hi: Column, bins: int) -> Column:
+    """1-based bin b with lo + (b - 1) * w <= value < lo + b * w, w = (hi - lo) / bins; the last one includes hi."""
+    width = (hi - lo) / bins
+    near = F.floor(F.try_divide(value - lo, width))  # may be one off for a value on an edge
+    near = near + F.when(value < lo + near * width, -1).when(value >= lo + (near + 1) * width, 1).otherwise(0)
+    return F.when(hi == lo, 1).otherwise(F.greatest(F.lit(1), F.least(near + 1, F.lit(bins)))).cast("int")
+
+
 def histogram(df: DataFrame, cols: list[str] | None = None, bins: int = 10) -> DataFrame:
-    """Equal-width bins per column, the last bin closed; a constant column
-    gives one bin. ``lo``/``hi`` are the edges of each bin."""
+    """Counts in equal-width bins between each column's smallest and largest value, ``lo`` and ``hi``.
+
+    The last bin is closed; a constant column has one bin."""
     cols = cols or double_columns(df)
     nl = numeric_long(df, cols).where(F.col("value").isNotNull())
-    rng = nl.groupBy("feature").agg(F.min("value").alias("_lo"), F.max("value").alias("_hi"))
-    j = nl.join(F.broadcast(rng), "feature")
-    width = (F.col("_hi") - F.col("_lo")) / bins
-    b = F.when(F.col("_hi") == F.col("_lo"), F.lit(1)).otherwise(
-        F.least(F.floor((F.col("value") - F.col("_lo")) / (F.col("_hi") - F.col("_lo")) * bins) + 1,
-                F.lit(bins))).cast("int")
-    counted = j.groupBy("feature", b.alias("bin"), "_lo", "_hi").agg(F.count(F.lit(1)).alias("n"))
-    w = (F.col("_hi") - F.col("_lo")) / bins
-    lo = F.col("_lo") + (F.col("bin") - 1) * w
-    hi = F.when(F.col("bin") == bins, F.col("_hi")).otherwise(F.col("_lo") + F.col("bin") * w)
-    constant = F.col("_hi") == F.col("_lo")
-    return counted.select("feature", "bin",
-                          F.when(constant, F.col("_lo")).otherwise(lo).alias("lo"),
-                          F.when(constant, F.col("_hi")).otherwise(hi).alias("hi"), "n")
+    rng = nl.groupBy("feature").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
+    binned = nl.join(F.broadcast(rng), "feature").select(
+        "feature", _bin_of(F.col("value"), F.col("lo"), F.col("hi"), bins).alias("bin"), "lo", "hi")
+    return binned.groupBy("feature", "bin", "lo", "hi").agg(F.count(F.lit(1)).alias("n"))
 
 
 def bin_edges(df: DataFrame, cols: list[str]) -> dict[str, tuple[float, float]]:
@@ -196,9 +195,7 @@ def bin_edges(df: DataFrame, cols: list[str]) -> dict[str, tuple[float, float]]:
 def bin_expr(c, lo: float | None, hi: float | None, bins: int):
     if lo is None:
         return F.lit(None).cast("int")
-    if hi == lo:
-        return F.when(c.isNotNull(), F.lit(1))
-    return F.least(F.floor((c - F.lit(lo)) / F.lit(hi - lo) * bins) + 1, F.lit(bins)).cast("int")
+    return F.when(c.isNotNull(), _bin_of(c, F.lit(lo), F.lit(hi), bins))
 
 
 def pair_density(df: DataFrame, cols: list[str], bins: int = 10) -> DataFrame:

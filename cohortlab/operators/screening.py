@@ -40,7 +40,7 @@ def mann_whitney(long_df: DataFrame, label: str, pairs: list[tuple[str, str]]) -
     for g1, g2 in pairs:
         a, b = F.col(f"c{idx[g1]}"), F.col(f"c{idx[g2]}")
         b_before = F.col(f"c{idx[g2]}_before")
-        t = a + b
+        t = (a + b).cast("double")
         tag = f"{g1}|{g2}"
         aggs += [F.sum(a).alias(f"n1_{tag}"), F.sum(b).alias(f"n2_{tag}"),
                  F.sum(a * (b_before + b / 2.0)).alias(f"u_{tag}"),
@@ -73,7 +73,7 @@ def chi_square(long_df: DataFrame, label: str, classes: list[str]) -> DataFrame:
     cols_t = cells.groupBy("feature", label).agg(F.sum("o").alias("c"))
     j = cells.join(rows_t, ["feature", "value"]).join(F.broadcast(cols_t), ["feature", label])
     per = j.groupBy("feature").agg(
-        F.sum(F.col("o") * F.col("o") / (F.col("r") * F.col("c"))).alias("_q"),
+        F.sum(F.col("o").cast("double") / F.col("r") * F.col("o") / F.col("c")).alias("_q"),
         F.sum("o").alias("N"),
         F.min(F.struct("value", label, "o")).alias("_first"))
     dims = rows_t.groupBy("feature").agg(F.count(F.lit(1)).alias("R"), F.sum(1.0 / F.col("r")).alias("_ir"),

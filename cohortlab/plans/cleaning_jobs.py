@@ -11,7 +11,7 @@ from cohortlab.functions import cleaners
 from cohortlab.functions.missing import col, double_columns, present
 from cohortlab.operators import clean, encode, tables as ops
 from cohortlab.plans.inputs import COGNITIVE, code_lookup, visits
-from cohortlab.session import job_folder
+from cohortlab.session import job_folder, result_folder
 from cohortlab.sources import stage, tables
 
 # Text columns that are identifiers, dates or stamps rather than categories.
@@ -59,7 +59,7 @@ def clean_visits(spark: SparkSession, data_dir: str, out: str | None = None) ->
 def stage_roundtrip(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Writes the cleaned stage table and reads it back. The write replaces
     the folder, so a rerun after a failure never doubles rows."""
-    path = out or job_folder(spark, "stage")
+    path = out or result_folder(spark, "stage", data_dir)
     stage.write_stage(cleaned(spark, data_dir), path)
     return stage.read_stage(spark, path)
 

@@ -24,7 +24,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if current is not None:
         return current.rstrip("/")
-    if not sc.master.startswith("local"):
+    if sc.master.split("[")[0] != "local":
         raise RuntimeError(
             "set spark.checkpoint.dir to a folder that every executor can reach"
         )
@@ -38,6 +38,11 @@ def job_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def result_folder(spark: SparkSession, name: str, source: str) -> str:
+    """The folder under the checkpoint root that every run of a job on one input writes to."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid5(uuid.NAMESPACE_URL, source).hex}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint of an iterative result (survives executor loss)."""
     checkpoint_root(df.sparkSession)
