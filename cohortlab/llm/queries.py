@@ -10,6 +10,8 @@ from cohortlab.llm import (decontaminate, html_text, importance, line_dedup, ngr
                            quality_rules as quality, sharding, warc)
 from cohortlab.session import job_folder
 
+BROADCAST_LABELS = 2_000_000
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -38,6 +40,8 @@ def _with_labels(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     good = F.col("quality") == 1
     labels = _table(spark, data_dir, "labels").groupBy("doc_id").agg(
         F.min(good).alias("good"), F.min(good & (F.col("toxic") == 0)).alias("trusted"))
+    if labels.count() <= BROADCAST_LABELS:  # else Spark shuffles the texts to them
+        labels = F.broadcast(labels)
     return docs.select("doc_id", "text").join(labels, "doc_id", "left")
 
 
