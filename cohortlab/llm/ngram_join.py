@@ -261,10 +261,12 @@ def linked_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
 
     links = cut_lineage(real(first))
     roots = cut_lineage(connected_components(links))
-    rest = met.drop("size").join(open_classes, "class").join(bitmaps, "class").join(
+    rest = met.drop("size").join(open_classes, "class").join(
         roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
-    apart = rest.groupBy("gram").agg(F.count("*").alias("size"), F.min("root").alias("lo"), F.max("root").alias("hi"))
-    rest = rest.join(apart.where("lo <> hi").select("gram", "size"), "gram")
+    same_gram = Window.partitionBy("gram")
+    rest = rest.withColumns({"size": F.count("*").over(same_gram), "lo": F.min("root").over(same_gram),
+                             "hi": F.max("root").over(same_gram)}).where("lo <> hi").drop("lo", "hi")
+    rest = rest.join(bitmaps, "class")
     second = cut_lineage(real(cut_lineage(_candidates(rest, percent, forest=False))))
     if not second.isEmpty():
         roots = connected_components(links.unionByName(second))
