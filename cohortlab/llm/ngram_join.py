@@ -5,7 +5,9 @@ Two classes can reach the similarity only if they share an n-gram among the
 rarest few of each (the prefix), so classes meet in tiles, one for each such
 n-gram. Inside a tile they are sorted by set size and compared only within
 the size band that the similarity allows. Hashed bitmaps bound the overlap
-from above; what the bound lets through is decided on the sorted n-gram arrays.
+from above: first small ones inside the tiles, then, for each distinct pair,
+ones as wide as the sets, which also tell long documents apart. What the bounds
+let through is decided on the sorted n-gram arrays.
 
 A tile need not list all links between many near copies: the first pass keeps
 a spanning forest of the possible links, and a second pass looks at every pair
@@ -65,15 +67,26 @@ def _signature(grams: np.ndarray) -> int:
     return xxh3_64_intdigest(grams.tobytes()) - (1 << 63)
 
 
+def _parities(grams: np.ndarray) -> np.ndarray:
+    """At least as many bits as n-grams, each telling whether an odd number of n-grams hash to it."""
+    bits = max(BITMAP_BITS, 1 << (len(grams) - 1).bit_length()) if len(grams) else BITMAP_BITS
+    places = ((grams >> np.uint64(16)) & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=bits) & 1).astype(np.uint8)).view(np.uint64)
+
+
+def _folded(parities: np.ndarray, length: int) -> np.ndarray:
+    """The same parities over fewer bits: length must divide the present one."""
+    return np.bitwise_xor.reduce(parities.reshape(-1, length), axis=0)
+
+
 def _sketches(size: int, percent: int, frequency: np.ndarray) -> Callable:
     rank = np.argsort(np.argsort(frequency, kind="stable"), kind="stable").astype(np.uint64)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, signature, bitmaps, prefixes = [], [], [], []
+            n, signature, bitmaps, wide, prefixes = [], [], [], [], []
             for grams in shingle_sets(batch.column(1), size, lower=True):
-                flags = np.zeros(BITMAP_BITS, dtype=bool)
-                flags[(grams >> np.uint64(55)).astype(np.int64)] = True
+                parities = _parities(grams)
                 keep = len(grams) - _need(len(grams), percent) + 1 if len(grams) else 0
                 bucket = grams & np.uint64(BUCKETS - 1)
                 order = (rank[bucket.astype(np.int64)] << np.uint64(48)) | (grams >> np.uint64(16))
@@ -81,12 +94,14 @@ def _sketches(size: int, percent: int, frequency: np.ndarray) -> Callable:
                     order = np.partition(order, keep - 1)[:keep]
                 n.append(len(grams))
                 signature.append(_signature(grams))
-                bitmaps.append(np.packbits(flags).tobytes())
+                bitmaps.append(_folded(parities, BITMAP_BITS // 64).tobytes())
+                wide.append(parities.tobytes())
                 prefixes.append(order.astype(np.int64))
             yield pa.record_batch(
                 [batch.column(0), pa.array(n, pa.int64()), pa.array(signature, pa.int64()),
-                 pa.array(bitmaps, pa.binary()), pa.array(prefixes, pa.list_(pa.int64()))],
-                names=["doc_id", "n", "class", "bitmap", "prefix"])
+                 pa.array(bitmaps, pa.binary()), pa.array(wide, pa.binary()),
+                 pa.array(prefixes, pa.list_(pa.int64()))],
+                names=["doc_id", "n", "class", "bitmap", "wide", "prefix"])
 
     return sketch
 
@@ -180,6 +195,24 @@ def _candidates(rows: DataFrame, percent: int, forest: bool) -> DataFrame:
     return sorted_rows.mapInArrow(_compare(percent, forest), "a long, b long").distinct()
 
 
+def _bounded(percent: int) -> Callable:
+    """The (a, b) whose overlap may be large enough by their wide bitmaps; expects a, b, n and bitmap of both."""
+
+    def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            total = batch.column(2).to_numpy() + batch.column(3).to_numpy()
+            for both, x, y in zip(total.tolist(), batch.column(4), batch.column(5)):
+                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+                length = min(len(x), len(y))
+                differ = int(np.bitwise_count(_folded(x, length) ^ _folded(y, length)).sum())
+                most = (both - differ) // 2
+                keep.append(100 * most >= percent * (both - most))
+            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+
+    return bounded
+
+
 def _packed(grams: np.ndarray) -> bytes:
     """The upper 48 bits of each sorted hash."""
     return grams.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
@@ -231,43 +264,44 @@ def linked_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Data
     """
     frequency = gram_frequencies(docs, words)
     sketches = cut_lineage(docs.select("doc_id", "text").mapInArrow(
-        _sketches(words, percent, frequency), "doc_id long, n long, class long, bitmap binary, prefix array<long>"))
+        _sketches(words, percent, frequency),
+        "doc_id long, n long, class long, bitmap binary, wide binary, prefix array<long>"))
     classes = cut_lineage(sketches.where("n > 0").groupBy("class").agg(
-        F.min("doc_id").alias("first_id"), F.first("n").alias("n"), F.first("bitmap").alias("bitmap")))
+        F.min("doc_id").alias("first_id"), F.first("n").alias("n"), F.first("bitmap").alias("bitmap"),
+        F.first("wide").alias("wide")))
     grams = sketches.where("n > 0").select("class", F.explode("prefix").alias("gram")).repartition("gram")
     met = grams.distinct().withColumn("size", F.count("*").over(Window.partitionBy("gram"))).where("size > 1")
     met = cut_lineage(met)
     bitmaps = classes.select("class", "n", "bitmap")
-    own = met.join(bitmaps, "class").withColumn("root", F.col("class"))
-    first = cut_lineage(_candidates(own, percent, forest=True))
-
-    # every class with a possible partner is in the forest, so its n-grams are read once for both passes
-    open_classes = cut_lineage(first.select(F.explode(F.array("a", "b")).alias("class")).distinct())
-    sources = classes.select("class", "first_id").join(open_classes, "class")
-    if open_classes.count() <= BROADCAST_ROWS:  # else Spark shuffles the texts to them
-        sources = F.broadcast(sources)
-    arrays = cut_lineage(docs.select("doc_id", "text").join(
-        sources, F.col("doc_id").eqNullSafe(F.col("first_id"))).select("class", "text").mapInArrow(
-            _arrays(words), "class long, grams binary"))
 
     def real(pairs: DataFrame) -> DataFrame:
-        if pairs.count() <= BROADCAST_ROWS:  # then only the arrays that a pair needs are shuffled, once for each
-            pairs = F.broadcast(pairs)
-        left = arrays.join(pairs, F.col("class") == F.col("a")).select("a", "b", F.col("grams").alias("x"))
-        right = arrays.join(pairs, F.col("class") == F.col("b")).select("a", "b", F.col("grams").alias("y"))
-        joined = left.join(right, ["a", "b"])
-        return joined.mapInArrow(_verify(percent), "a long, b long").select(
-            F.col("a").alias("u"), F.col("b").alias("v"))
-
-    links = cut_lineage(real(first))
+        """Those pairs that link, by their wide bitmaps and then by their n-grams."""
+        a = classes.select(F.col("class").alias("a"), F.col("n").alias("n_a"), F.col("wide").alias("wide_a"))
+        b = classes.select(F.col("class").alias("b"), F.col("n").alias("n_b"), F.col("wide").alias("wide_b"))
+        pairs = cut_lineage(pairs.join(a, "a").join(b, "b").select("a", "b", "n_a", "n_b", "wide_a", "wide_b").mapInArrow(
+            _bounded(percent), "a long, b long"))
+        few = pairs.count() <= BROADCAST_ROWS  # else Spark shuffles the texts and n-grams to the pairs
+        sources = classes.select("class", "first_id").join(
+            pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), "class")
+        arrays = cut_lineage(docs.select("doc_id", "text").join(
+            F.broadcast(sources) if few else sources, F.col("doc_id").eqNullSafe(F.col("first_id"))).select(
+                "class", "text").mapInArrow(_arrays(words), "class long, grams binary"))
+        wanted = F.broadcast(pairs) if few else pairs
+        left = arrays.join(wanted, F.col("class") == F.col("a")).select("a", "b", F.col("grams").alias("x"))
+        right = arrays.join(wanted, F.col("class") == F.col("b")).select("a", "b", F.col("grams").alias("y"))
+        return cut_lineage(left.join(right, ["a", "b"]).mapInArrow(_verify(percent), "a long, b long").select(
+            F.col("a").alias("u"), F.col("b").alias("v")))
+
+    first = cut_lineage(_candidates(met.join(bitmaps, "class").withColumn("root", F.col("class")), percent, forest=True))
+    open_classes = first.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    links = real(first)
     roots = cut_lineage(connected_components(links))
     rest = met.drop("size").join(open_classes, "class").join(
         roots.withColumnRenamed("node", "class"), "class", "left").withColumn("root", F.coalesce("root", "class"))
     same_gram = Window.partitionBy("gram")
     rest = rest.withColumns({"size": F.count("*").over(same_gram), "lo": F.min("root").over(same_gram),
                              "hi": F.max("root").over(same_gram)}).where("lo <> hi").drop("lo", "hi")
-    rest = rest.join(bitmaps, "class")
-    second = cut_lineage(real(cut_lineage(_candidates(rest, percent, forest=False))))
+    second = real(_candidates(rest.join(bitmaps, "class"), percent, forest=False))
     if not second.isEmpty():
         roots = connected_components(links.unionByName(second))
 
