@@ -94,17 +94,16 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         return both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select(
             F.col("late").alias("name")).distinct()
 
-    def possible(a: str, b: str) -> Column:
-        """Length and position filters: the overlap that is still possible is as large as needed."""
+    def possible(a: str, b: str, before: Column) -> Column:
+        """Length and position filters: the overlap from this token on, and ``before`` it, can be as large as needed."""
         small, large = F.least(f"{a}.n", f"{b}.n"), F.greatest(f"{a}.n", f"{b}.n")
-        rest = F.least(F.col(f"{a}.n") - F.col(f"{a}.at"), F.col(f"{b}.n") - F.col(f"{b}.at")) + F.least(
-            f"{a}.at", f"{b}.at")
+        rest = F.least(F.col(f"{a}.n") - F.col(f"{a}.at"), F.col(f"{b}.n") - F.col(f"{b}.at")) + before
         return (100 * small >= percent * large) & ((100 + percent) * rest >= percent * (small + large))
 
     heads = meets.groupBy("token").agg(F.min_by(F.struct("name", "n", "at"), "first").alias("head")).select(
         "token", "head.*")
     star = meets.alias("b").join(heads.alias("a"), F.col("a.token") == F.col("b.token")).where(
-        "a.name <> b.name").where(possible("a", "b"))
+        "a.name <> b.name").where(possible("a", "b", F.least("a.at", "b.at")))
     gone = cut_lineage(similar(star.select(F.col("a.name").alias("early"), F.col("b.name").alias("late")).distinct()))
 
     marked = meets.join(gone.withColumn("gone", F.lit(True)), "name", "left").join(
@@ -112,8 +111,9 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     differ = sum((F.bit_count(F.col(f"a.bits{k}").bitwiseXOR(F.col(f"b.bits{k}"))) for k in range(4)), F.lit(0))
     total = F.col("a.n") + F.col("b.n")
     bound = (100 + percent) * (total - differ) >= 2 * percent * total
+    # Similar lines have no common token before their first one, so it is enough to find each pair there.
     rest = marked.alias("a").join(marked.where("gone IS NULL").alias("b"), (
-        F.col("a.token") == F.col("b.token")) & (F.col("a.first") < F.col("b.first")) & possible("a", "b") & bound)
+        F.col("a.token") == F.col("b.token")) & (F.col("a.first") < F.col("b.first")) & possible("a", "b", F.lit(0)) & bound)
     gone = gone.unionByName(similar(rest.select(F.col("a.name").alias("early"), F.col("b.name").alias(
         "late")).distinct()))
 
