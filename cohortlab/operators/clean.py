@@ -1,5 +1,4 @@
-"""Repair of raw visit rows: one projection of native cleaners plus small
-broadcast lookups into the recoding dictionary."""
+"""Repair of raw visit rows: one projection of native cleaners plus joins with the recoding dictionary."""
 
 from __future__ import annotations
 
@@ -15,9 +14,6 @@ NON_NEGATIVE = ["RAVLT_learning", "RAVLT_forgetting", "RAVLT_perc_forgetting"]
 RECODED = [("PTGENDER", "sex", "int"), ("PTETHCAT", "ethnicity", "int"),
            ("COLPROT", "colprot", "double"), ("ORIGPROT", "origprot", "double")]
 
-# Largest recoding dictionary inlined into expressions.
-MAX_DICTIONARY_ROWS = 10_000
-
 CLEAN_COLUMNS = ["row_id", "RID", "ptid", "visit_month", "exam_date", "exam_date_bl", "dx", "DX_bl",
                  "sex", "ethnicity", "colprot", "origprot", "abeta_bl", "tau_bl", "ptau_bl",
                  "fldstreng_bl", "fsversion_bl", "update_minutes", *NON_NEGATIVE]
@@ -29,9 +25,8 @@ def clean_visits(raw: DataFrame, code_book: DataFrame) -> DataFrame:
     ethnicity has no code are dropped; repeated rows are kept. Other double
     columns pass through with NaN as NULL."""
     df = null_tokens(raw)
-    books = dictionaries(code_book)
     for source, out, typ in RECODED:
-        df = df.withColumn(out, cleaners.map_codes(col(source), books.get(source, {})).cast(typ))
+        df = add_codes(df, code_book, source, out, typ)
     df = df.where(F.col("ethnicity").isNotNull())
     fixed = [
         F.col("row_id"), F.col("RID"),
@@ -54,14 +49,8 @@ def clean_visits(raw: DataFrame, code_book: DataFrame) -> DataFrame:
     return df.select(*fixed, *rest)
 
 
-def dictionaries(code_book: DataFrame) -> dict[str, dict[str, int]]:
-    """The recoding dictionary as ``{column: {raw value: code}}``. It is a
-    small lookup table; its size is checked before it is brought to the driver
-    and inlined as literal maps (no join, no shuffle)."""
-    rows = code_book.select("column_name", "raw_value", "code").limit(MAX_DICTIONARY_ROWS + 1).collect()
-    if len(rows) > MAX_DICTIONARY_ROWS:
-        raise ValueError("code book too large to inline")
-    out: dict[str, dict[str, int]] = {}
-    for r in rows:
-        out.setdefault(r["column_name"], {})[r["raw_value"]] = r["code"]
-    return out
+def add_codes(df: DataFrame, code_book: DataFrame, column: str, out: str, typ: str = "int") -> DataFrame:
+    """``df`` with ``out``: the code that ``code_book`` gives the exact text in ``column``, NULL if it has none."""
+    codes = code_book.where(F.col("column_name") == column).groupBy(F.col("raw_value").alias("__raw")).agg(
+        F.max("code").cast(typ).alias("__code"))
+    return df.join(codes, col(column) == codes["__raw"], "left").withColumn(out, F.col("__code")).drop("__raw", "__code")

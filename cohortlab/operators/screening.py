@@ -233,15 +233,16 @@ def feature_report(numeric_long: DataFrame, text_long: DataFrame | None, distinc
                    non_event: str) -> DataFrame:
     """One row per feature: information value (``event`` against
     ``non_event``), conditional Gini and entropy, distinct count, the rank-sum
-    p-value of each class pair (numeric features) and the chi-square p-value
+    U and p-value of each class pair (numeric features) and the chi-square p-value
     of the label against the feature's values. Every metric is its own small
     per-feature aggregate; they are joined on the feature name."""
     iv = information_value(numeric_long, text_long, label, event, non_event).select("feature", "iv")
     imp = split_impurity(numeric_long, text_long, label, classes)
-    mw = mann_whitney(numeric_long.where(F.col("value").isNotNull()), label, pairs)
-    tags = [f"p_{a}_{b}" for a, b in pairs]
-    mw_wide = (mw.withColumn("pair", F.concat(F.lit("p_"), F.col("group1"), F.lit("_"), F.col("group2")))
-               .groupBy("feature").pivot("pair", tags).agg(F.first("p")))
+    mw = mann_whitney(numeric_long.where(F.col("value").isNotNull()), label, pairs).withColumn(
+        "pair", F.concat_ws("_", "group1", "group2"))
+    names = [f"{a}_{b}" for a, b in pairs]
+    mw_wide = mw.groupBy("feature").pivot("pair", names).agg(F.first("u").alias("u"), F.first("p").alias("p"))
+    tests = [F.col(f"{name}_{x}").alias(f"{x}_{name}") for name in names for x in ("u", "p")]
     as_text = numeric_long.select(label, "feature", (F.col("value") + F.lit(0.0)).cast("string").alias("value"))
     if text_long is not None:
         as_text = as_text.unionByName(text_long.select(label, "feature", "value"))
@@ -250,4 +251,4 @@ def feature_report(numeric_long: DataFrame, text_long: DataFrame | None, distinc
     out = distinct
     for t in (iv, imp, mw_wide, chi):
         out = out.join(t, "feature", "left")
-    return out.select("feature", "iv", "gini", "entropy", "distinct", *tags, "chi2_p")
+    return out.select("feature", "iv", "gini", "entropy", "distinct", *tests, "chi2_p")

@@ -10,7 +10,7 @@ from pyspark.sql.types import StringType
 from cohortlab.functions import cleaners
 from cohortlab.functions.missing import col, double_columns, present
 from cohortlab.operators import clean, encode, tables as ops
-from cohortlab.plans.inputs import COGNITIVE, code_lookup, visits
+from cohortlab.plans.inputs import COGNITIVE, visits
 from cohortlab.session import job_folder, result_folder
 from cohortlab.sources import stage, tables
 
@@ -120,7 +120,7 @@ def split_visits(spark: SparkSession, data_dir: str, test: float = 0.3, seed: in
 
 
 def one_hot_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
-    df = code_lookup(visits(spark, data_dir), tables.code_book(spark, data_dir), "DX", "dx_code")
+    df = clean.add_codes(visits(spark, data_dir), tables.code_book(spark, data_dir), "DX", "dx_code")
     return encode.one_hot(df, "dx_code", 3).select("row_id", "onehot")
 
 

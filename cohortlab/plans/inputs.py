@@ -51,13 +51,6 @@ def baseline_label(c="DX_bl"):
                             F.col(c))
 
 
-def code_lookup(df: DataFrame, code_book: DataFrame, column: str, out: str) -> DataFrame:
-    """Adds ``out``: the code_book code of ``column`` (exact text), NULL if unmapped."""
-    from cohortlab.operators.clean import dictionaries
-    mapping = dictionaries(code_book).get(column, {})
-    return df.withColumn(out, cleaners.map_codes(col(column), mapping))
-
-
 def complete_on(df: DataFrame, cols: list[str]) -> DataFrame:
     """Rows with every column of ``cols`` present (NULL, NaN and tokens missing)."""
     cond = None
