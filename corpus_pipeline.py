@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cohortlab.llm import decontaminate, line_dedup, ngram_join, packing, queries
+from cohortlab.llm.expressions import SPACES
 from cohortlab.session import job_folder
 
 
@@ -23,9 +24,10 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without lines that repeat an earlier one; a document that loses all its lines goes."""
+    """Documents without lines that repeat an earlier one; a document that loses all its lines with words goes."""
     cut = line_dedup.drop_repeated_lines(docs)
-    return cut.where("n_removed = 0 OR n_removed < n_lines").withColumn("n_chars", F.when(
+    has_words = F.length(F.trim("text", F.lit(" " + SPACES))) > 0
+    return cut.where((F.col("n_removed") == 0) | has_words).withColumn("n_chars", F.when(
         F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
 
 
