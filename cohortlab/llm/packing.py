@@ -12,9 +12,12 @@ in one task.
 from __future__ import annotations
 
 import base64
+import json
+import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -31,9 +34,9 @@ CACHED_WORDS = 400_000
 class _Words(dict):
     """Token ids of words with the space before them, as little-endian bytes, encoded when first seen."""
 
-    def __init__(self, encode: Callable[[str], list[int]]):
+    def __init__(self, encode: Callable[[str], list[int]], encode_added: Callable[[str], list[int]], added: list[str]):
         super().__init__()
-        self.encode = encode
+        self.encode, self.encode_added, self.added = encode, encode_added, added
 
     def __missing__(self, word: str) -> bytes:
         ids = np.array(self.encode(" " + word), dtype="<u4").tobytes()
@@ -48,16 +51,23 @@ _LOADED: dict[str, _Words] = {}
 
 
 def token_bytes(text: str, ranks_file: str) -> bytes:
-    """Little-endian 32-bit token ids of a text and the end id. Strings of special tokens are ordinary text."""
+    """Little-endian 32-bit token ids of a text and the end id.
+
+    The vocabulary's JSON file beside ``ranks_file`` lists the added tokens; their strings become one id each.
+    """
     if ranks_file not in _LOADED:
         import tiktoken
 
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        coding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        _LOADED[ranks_file] = _Words(coding.encode_ordinary)
+        with open(os.path.splitext(ranks_file)[0] + ".json", encoding="utf-8") as vocabulary:
+            added = {token["content"]: token["id"] for token in json.load(vocabulary)["added_tokens"]}
+        coding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=added)
+        _LOADED[ranks_file] = _Words(coding.encode_ordinary, partial(coding.encode, allowed_special="all"), list(added))
     words = _LOADED[ranks_file]
     end = END_ID.to_bytes(4, "little")
+    if any(token in text for token in words.added):
+        return np.array(words.encode_added(text), dtype="<u4").tobytes() + end
     if "  " in text:  # only a single space always begins a new piece of the pattern
         return np.array(words.encode(text), dtype="<u4").tobytes() + end
     first, *rest = text.split(" ")

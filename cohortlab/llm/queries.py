@@ -67,7 +67,7 @@ def sample_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document piece in training sequences of up to 2048 tokens.
 
-    The environment variable TOKENIZER_DIR names the folder of the vocabulary.
+    The environment variable TOKENIZER_DIR names the folder of the vocabulary's two files.
     """
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     return packing.pack_documents(_table(spark, data_dir, "documents"), ranks)

@@ -74,10 +74,9 @@ def test_round_trip(spark, vocabulary):
     from tokenizers import Tokenizer
 
     reference = Tokenizer.from_file(f"{vocabulary}/byte_bpe_50k.json")
-    reference.encode_special_tokens = True
     rng = random.Random(1)
     bits = ["a", " ", "\n", "the", "  ", "é", "'s", "don't", "12", "\t ", "<|endoftext|>", "日本", " ", "...", " word"]
-    texts = [None, "", " ", "x  y", " lead", "trail "] + ["".join(rng.choices(bits, k=rng.randint(1, 300))) for _ in range(80)]
+    texts = [None, "", " ", "x  y", " lead", "trail ", "x <|endoftext|> y"] + ["".join(rng.choices(bits, k=rng.randint(1, 300))) for _ in range(80)]
     ranks = f"{vocabulary}/byte_bpe_50k.tiktoken"
     ids = [reference.encode(t or "", add_special_tokens=False).ids + [0] for t in texts]
     assert [np.frombuffer(token_bytes(t or "", ranks), "<u4").tolist() for t in texts] == ids
