@@ -49,7 +49,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns
     are ignored. Null and wordless texts have no words and no hits. Repeated
-    rows each get their row. Without benchmark items nothing is hit.
+    rows each get their row. Without benchmark items nothing is hit. Passages of an
+    item with a null item_id count as hits, but ``items`` does not list it.
     """
     windows = benchmark_windows(benchmark, size)
     counts = {row["width"]: row["n"] for row in windows.groupBy("width").agg(F.count("*").alias("n")).collect()}
@@ -72,7 +73,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, size: int = WINDOW
             same = (F.col("hash") == F.col("gram")) & F.startswith("passage", passage) & F.startswith(
                 passage, F.col("passage"))
             hits = looked.join(F.broadcast(known), same, "inner" if found else "left").where(
-                "at = -1 OR item_id IS NOT NULL")
+                "at = -1 OR passage IS NOT NULL")
             found.append(hits.select(
                 "doc_id", "text_hash", "item_id", F.when(F.col("at") < 0, F.size("words")).alias("n_words"),
                 F.when(F.col("at") >= 0, F.struct(F.col("at").alias("start"), (F.col("at") + width).alias("end"))).alias(

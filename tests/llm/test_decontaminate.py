@@ -52,6 +52,14 @@ def test_hits_match_a_scan(spark, monkeypatch):
     assert len(kept) == sum(e[2] == 0 for e in expected)
 
 
+def test_items_without_an_id_are_found(spark):
+    docs = spark.createDataFrame([(1, "some secret words here"), (2, "other words")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(None, "secret words")], "item_id long, text string")
+    got = decontaminate.find_contamination(docs, benchmark).orderBy("doc_id").collect()
+    assert [(r.n_words, r.n_hit, r["items"]) for r in got] == [(4, 2, []), (2, 0, [])]
+    assert [r.doc_id for r in decontaminate.drop_contaminated(docs, benchmark).collect()] == [2]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     benchmark = spark.createDataFrame([], "item_id long, text string")
