@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from cohortlab.llm.expressions import split_words
 from cohortlab.session import cut_lineage
 
-BUCKETS = 1 << 14
+BUCKETS = 1 << 18
 
 
 def fit_log_ratios(docs: DataFrame, trusted: Column, smoothing: float = 20.0) -> DataFrame:
