@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cohortlab.llm import (decontaminate, html_text, importance, line_dedup, ngram_join, packing,
-                           quality_rules as quality, sharding, warc)
+from cohortlab.llm import (decontaminate, html_text, importance, line_dedup, merkle, ngram_join, packing,
+                           quality_rules as quality, ranked_search, sharding, token_counts, warc)
 from cohortlab.session import job_folder
 
 BROADCAST_LABELS = 2_000_000
@@ -91,3 +91,36 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest = warc.write_archives(_table(spark, data_dir, "pages"), folder)
     return warc.read_archives(manifest, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a context of 4096 tokens.
+
+    The environment variable TOKENIZER_DIR names the folder of the vocabulary.
+    """
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counts = token_counts.count_tokens(_table(spark, data_dir, "documents"), model)
+    return counts.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checks every document against the hash tree of the table.
+
+    To show that changes are found, the text of about every fifth document,
+    chosen by a checksum of its id, is checked in lower case.
+    """
+    docs = _table(spark, data_dir, "documents")
+    columns = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    altered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    proofs = merkle.prove_rows(docs.select(
+        F.col("doc_id").alias("row_key"), "source", merkle.record_digest(*columns, F.col("text")).alias("leaf"),
+        F.when(altered, merkle.record_digest(*columns, lowered)).alias("claim")))
+    return proofs.withColumnRenamed("row_key", "doc_id")
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search_documents(
+        _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")).select(
+            "item_id", "rank", "doc_id", "score")
