@@ -25,7 +25,7 @@ if TYPE_CHECKING:
 SPACE = "▁"  # stands for a space in the vocabulary, and so equals one in a text
 BORDER = r"(?<! )(?= )|(?=\n)"
 KEY_BYTES = 64
-FREQUENT = 200_000
+FREQUENT = 300_000
 
 
 def pre_tokens(text: Column) -> Column:
@@ -64,6 +64,18 @@ def _key(word: Column) -> Column:
     return F.when(F.octet_length(word) <= KEY_BYTES, word).otherwise(F.concat(F.lit("\n\n"), F.sha2(word, 256)))
 
 
+def _frequent(known: DataFrame) -> DataFrame:
+    """The most frequent keys of ``known``, at most FREQUENT: those from a count on that so few reach."""
+    size = F.floor(F.log2("n") * 8)
+    least, found = None, 0
+    for row in known.groupBy(size.alias("size")).agg(F.count("*").alias("keys")).orderBy(F.desc("size")).collect():
+        found += row["keys"]
+        if found > FREQUENT:
+            break
+        least = row["size"]
+    return known.where(size >= F.lit(least)).select("key", "pieces")
+
+
 def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
     """(doc_id, n_bytes, n_tokens) of every row of ``docs``: UTF-8 bytes and tokens of the whole text.
 
@@ -78,12 +90,8 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
                         F.posexplode(pre_tokens(text)).alias("at", "pretoken"))
     known = _encode_once(words.groupBy("pretoken").agg(F.count("*").alias("n")), model_file)
     known = cut_lineage(known.select(_key(F.col("pretoken")).alias("key"), "n", "pieces"))
-    total = known.agg(F.sum("n")).first()[0] or 0
-    # At most FREQUENT pre-tokens can each make up 1 / FREQUENT of all.
-    frequent = known.where(F.col("n") * FREQUENT >= total).select("key", "pieces")
-
     doc = ["doc_id", "text_hash", "n_bytes"]
-    found = words.withColumn("key", _key(F.col("pretoken"))).join(F.broadcast(frequent), "key", "left")
+    found = words.withColumn("key", _key(F.col("pretoken"))).join(F.broadcast(_frequent(known)), "key", "left")
     sums = cut_lineage(found.groupBy(*doc, F.when(F.col("pieces").isNull(), F.col("key")).alias("rare")).agg(
         F.sum("pieces").alias("tokens"), F.count("*").alias("times"), F.count_if(F.col("at") == 0).alias("copies")))
     rare = sums.join(known, F.col("rare") == F.col("key")).select(
