@@ -3,19 +3,21 @@
 A text falls into pre-tokens, which no piece of the vocabulary spans, so its
 number of pieces is the sum over them. Every distinct pre-token of the corpus
 is encoded once. Its number of pieces is then joined to the pre-tokens of each
-document: the frequent ones from a broadcast table of bounded size, the rest,
-counted per document, by a shuffle of their own.
+document: the most frequent ones from a broadcast table of bounded size, the
+rest by a shuffle of their own.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import cache
+from hashlib import sha256
 from typing import TYPE_CHECKING
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from cohortlab.session import cut_lineage
 
@@ -23,15 +25,28 @@ if TYPE_CHECKING:
     from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"  # stands for a space in the vocabulary, and so equals one in a text
-BORDER = r"(?<! )(?= )|(?=\n)"
-KEY_BYTES = 64
+PRE_TOKEN = re.compile("(?:\n| +)[^ \n]*")
 FREQUENT = 300_000
+KEY_CHARS = 64
 
 
-def pre_tokens(text: Column) -> Column:
+def pre_tokens(text: str | None) -> list[str]:
     """The text cut before every run of spaces and every line feed, with the space that the encoder puts first."""
-    spaced = F.replace(text, F.lit(SPACE), F.lit(" "))
-    return F.when(text == "", F.array(F.lit(""))).otherwise(F.split(F.concat(F.lit(" "), spaced), BORDER))
+    return PRE_TOKEN.findall(" " + text.replace(SPACE, " ")) if text else []
+
+
+def _key(word: str) -> str:
+    """The pre-token, or a digest of a long one; two line feeds never begin a pre-token."""
+    return word if len(word) <= KEY_CHARS else "\n\n" + sha256(word.encode()).hexdigest()
+
+
+def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pre-tokens of each batch of texts with their number."""
+    for batch in batches:
+        counts: Counter[str] = Counter()
+        for text in batch.column(0):
+            counts.update(pre_tokens(text.as_py()))
+        yield pa.record_batch([pa.array(counts, pa.string()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
 
 
 @cache
@@ -46,26 +61,22 @@ def _encoder(model_file: str) -> SentencePieceProcessor:
 
 
 def _encode_once(words: DataFrame, model_file: str) -> DataFrame:
-    """``words`` (pretoken, n) with the number of pieces of each pre-token."""
+    """(key, n, pieces) of each of ``words`` (word, n)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model_file)
         extra = len(encoder.encode("\n"))  # in front of the line feed the encoder puts a space, not before the word
         for batch in batches:
-            ids = encoder.encode(["\n" + word for word in batch.column("pretoken").to_pylist()], num_threads=1)
-            yield pa.record_batch([*batch.columns, pa.array([len(i) - extra for i in ids], pa.int64())],
-                                  names=["pretoken", "n", "pieces"])
+            own = batch.column(0).to_pylist()
+            ids = encoder.encode(["\n" + word for word in own], num_threads=1)
+            yield pa.record_batch([pa.array(map(_key, own), pa.string()), batch.column(1), pa.array(
+                [len(i) - extra for i in ids], pa.int64())], names=["key", "n", "pieces"])
 
-    return words.mapInArrow(count, "pretoken string, n long, pieces long")
+    return words.mapInArrow(count, "key string, n long, pieces long")
 
 
-def _key(word: Column) -> Column:
-    """The pre-token, or a digest of one over 64 bytes; two line feeds never begin a pre-token."""
-    return F.when(F.octet_length(word) <= KEY_BYTES, word).otherwise(F.concat(F.lit("\n\n"), F.sha2(word, 256)))
-
-
-def _frequent(known: DataFrame) -> DataFrame:
-    """The most frequent keys of ``known``, at most FREQUENT: those from a count on that so few reach."""
+def _frequent(known: DataFrame) -> dict[str, int]:
+    """Pieces of the most frequent keys, at most FREQUENT: those from a count on that so few reach."""
     size = F.floor(F.log2("n") * 8)
     least, found = None, 0
     for row in known.groupBy(size.alias("size")).agg(F.count("*").alias("keys")).orderBy(F.desc("size")).collect():
@@ -73,7 +84,7 @@ def _frequent(known: DataFrame) -> DataFrame:
         if found > FREQUENT:
             break
         least = row["size"]
-    return known.where(size >= F.lit(least)).select("key", "pieces")
+    return {row["key"]: row["pieces"] for row in known.where(size >= F.lit(least)).select("key", "pieces").collect()}
 
 
 def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
@@ -85,18 +96,33 @@ def count_tokens(docs: DataFrame, model_file: str) -> DataFrame:
     bytes and no tokens. Repeated rows each get their row, also with a null
     doc_id; other columns are ignored.
     """
-    text = F.coalesce("text", F.lit(""))
-    words = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), F.octet_length(text).cast("long").alias("n_bytes"),
-                        F.posexplode(pre_tokens(text)).alias("at", "pretoken"))
-    known = _encode_once(words.groupBy("pretoken").agg(F.count("*").alias("n")), model_file)
-    known = cut_lineage(known.select(_key(F.col("pretoken")).alias("key"), "n", "pieces"))
-    doc = ["doc_id", "text_hash", "n_bytes"]
-    found = words.withColumn("key", _key(F.col("pretoken"))).join(F.broadcast(_frequent(known)), "key", "left")
-    sums = cut_lineage(found.groupBy(*doc, F.when(F.col("pieces").isNull(), F.col("key")).alias("rare")).agg(
-        F.sum("pieces").alias("tokens"), F.count("*").alias("times"), F.count_if(F.col("at") == 0).alias("copies")))
-    rare = sums.join(known, F.col("rare") == F.col("key")).select(
-        *doc, (F.col("times") * F.col("pieces")).alias("tokens"), "copies")
-    both = sums.where("rare IS NULL").select(*doc, "tokens", "copies").unionByName(rare)
-    counts = both.groupBy(*doc).agg(F.sum("tokens").alias("tokens"), F.sum("copies").alias("copies"))
-    return counts.select("doc_id", "n_bytes", F.expr("tokens DIV copies").alias("n_tokens"), F.explode(
-        F.sequence(F.lit(1).cast("long"), "copies")).alias("copy")).drop("copy")
+    words = docs.select("text").mapInArrow(_distinct, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    known = cut_lineage(_encode_once(words, model_file))
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent(known))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = frequent.value
+        for batch in batches:
+            tokens, rare = [], []
+            for text in batch.column(1):
+                own = pre_tokens(text.as_py())
+                found = list(map(pieces.get, own))
+                if None in found:
+                    keys = [_key(word) for word, n in zip(own, found) if n is None]
+                    found = [n for n in found if n is not None] + [pieces[key] for key in keys if key in pieces]
+                    rare.append([key for key in keys if key not in pieces])
+                else:
+                    rare.append([])
+                tokens.append(sum(found))
+            yield pa.record_batch([batch.column(0), batch.column(2), pa.array(tokens, pa.int64()), pa.array(
+                rare, pa.list_(pa.string()))], names=["doc_id", "n_bytes", "tokens", "rare"])
+
+    n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    doc = docs.schema["doc_id"].dataType.simpleString()
+    rows = docs.select("doc_id", "text", n_bytes.alias("n_bytes")).mapInArrow(
+        add, f"doc_id {doc}, n_bytes long, tokens long, rare array<string>")
+    rows = cut_lineage(rows.withColumn("row", F.monotonically_increasing_id()))
+    rest = rows.select("row", F.explode("rare").alias("key")).join(known, "key").groupBy("row").agg(
+        F.sum("pieces").alias("more"))
+    return rows.join(rest, "row", "left").select(
+        "doc_id", "n_bytes", (F.col("tokens") + F.coalesce("more", F.lit(0))).alias("n_tokens"))
