@@ -31,8 +31,17 @@ KEY_CHARS = 64
 
 
 def pre_tokens(text: str | None) -> list[str]:
-    """The text cut before every run of spaces and every line feed, with the space that the encoder puts first."""
-    return PRE_TOKEN.findall(" " + text.replace(SPACE, " ")) if text else []
+    """The text cut before every run of spaces and every line feed, without the first of the spaces.
+
+    The encoder puts a space before the text, so every pre-token begins with a space or a line feed.
+    """
+    if not text:
+        return []
+    text = text.replace(SPACE, " ")
+    if "  " in text or text[0] == " ":
+        return [word.removeprefix(" ") for word in PRE_TOKEN.findall(" " + text)]
+    words = text.replace("\n", " \n").split(" ")
+    return words if text[0] != "\n" else ["", *words[1:]]
 
 
 def _key(word: str) -> str:
@@ -68,7 +77,7 @@ def _encode_once(words: DataFrame, model_file: str) -> DataFrame:
         extra = len(encoder.encode("\n"))  # in front of the line feed the encoder puts a space, not before the word
         for batch in batches:
             own = batch.column(0).to_pylist()
-            ids = encoder.encode(["\n" + word for word in own], num_threads=1)
+            ids = encoder.encode([("\n" if word[:1] == "\n" else "\n ") + word for word in own], num_threads=1)
             yield pa.record_batch([pa.array(map(_key, own), pa.string()), batch.column(1), pa.array(
                 [len(i) - extra for i in ids], pa.int64())], names=["key", "n", "pieces"])
 
