@@ -40,8 +40,7 @@ def pre_tokens(text: str | None) -> list[str]:
     text = text.replace(SPACE, " ")
     if "  " in text or text[0] == " ":
         return [word.removeprefix(" ") for word in PRE_TOKEN.findall(" " + text)]
-    words = text.replace("\n", " \n").split(" ")
-    return words if text[0] != "\n" else ["", *words[1:]]
+    return text.replace("\n", " \n").split(" ")
 
 
 def _key(word: str) -> str:
