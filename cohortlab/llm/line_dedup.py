@@ -1,13 +1,14 @@
 """Removes lines that repeat an earlier line of the corpus, exactly or nearly.
 
-An exact set-similarity join. A line's tokens are its runs of five words; they
-are ordered by rarity, and two lines can only be similar enough if they share
-one of the rarest few of each. Position and length filters and a bitmap
-bound discard most meetings, and the rest is decided on the whole token sets.
-
-Equal lines are compared once. Lines that share a token are first compared with
-the earliest of them, and only those that this leaves undecided with the
-others, so a large group of copies costs its size and not its square.
+An exact set-similarity join. A line's tokens are its runs of five words,
+ordered by how rare the first word of the run is. Two lines can only be similar
+enough if they share one of the rarest few tokens of each, so only these few are
+hashed, and only for distinct lines. Position and length filters discard
+most meetings, and the rest is decided on the whole token sets.
+
+Lines that share a token are first compared with the earliest of them, and
+only those that this leaves undecided with the others, so a large group of
+copies costs its size and not its square.
 """
 
 from __future__ import annotations
@@ -15,44 +16,65 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cohortlab.llm.expressions import SPACES, bind, gram_hash, gram_starts, split_words
-from cohortlab.session import cut_lineage
+from cohortlab.session import job_folder
 
 TOKEN_WORDS = 5
 BUCKETS = 1 << 16
+BROADCAST_LINES = 1 << 20
 
 
-def _tokens(line: Column) -> Column:
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """The rows, written once to the job's shared folder."""
+    folder = job_folder(rows.sparkSession, f"lines-{name}")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.parquet(folder)
+
+
+def _tokens(words: Column) -> Column:
     """Distinct hashes of the runs of five words; of the whole line if it has fewer."""
-    return bind(split_words(line), lambda words: F.when(
-        F.size(words) < TOKEN_WORDS, F.array(F.xxhash64(F.array_join(words, " ")))).otherwise(
-            F.array_distinct(F.transform(gram_starts(words, TOKEN_WORDS), lambda at: gram_hash(words, at, TOKEN_WORDS)))))
+    return F.when(F.size(words) < TOKEN_WORDS, F.array(F.xxhash64(F.array_join(words, " ")))).otherwise(
+        F.array_distinct(F.transform(gram_starts(words, TOKEN_WORDS), lambda at: gram_hash(words, at, TOKEN_WORDS))))
 
 
 def _rarity(lines: DataFrame) -> Column:
-    """For each hash bucket how often tokens of all lines fall into it, as 12 bits around the mean: one array."""
-    words = lines.select(split_words(F.col("line")).alias("words"))
-    tokens = words.select("words", F.explode(gram_starts(F.col("words"), TOKEN_WORDS)).alias("at")).select(
-        gram_hash(F.col("words"), F.col("at"), TOKEN_WORDS).alias("token"))
-    counts = tokens.groupBy(F.col("token").bitwiseAND(BUCKETS - 1).cast("int").alias("bucket")).agg(
-        F.count("*").alias("n"))
+    """For each hash bucket how often words of all lines fall into it, as 12 bits on a logarithmic scale: one array."""
+    words = lines.select(F.explode(split_words(F.col("line"))).alias("word"))
+    counts = words.groupBy(F.xxhash64("word").bitwiseAND(BUCKETS - 1).cast("int").alias("bucket")).agg(F.count("*").alias("n"))
     buckets = lines.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
-    table = cut_lineage(buckets.join(counts, "bucket", "left").agg(
-        F.sort_array(F.collect_list(F.struct("bucket", F.coalesce("n", F.lit(0)).alias("n")))).alias("all"),
-        F.greatest(F.avg("n"), F.lit(1.0)).alias("mean")))
-    return table.select(F.transform("all", lambda x: F.least(
-        x["n"] * 512 / F.col("mean"), F.lit(4095)).cast("long"))).scalar()
+    scale = F.floor(F.log2(F.coalesce("n", F.lit(0)) + 1) * 64)
+    table = _stored(buckets.join(counts, "bucket", "left").agg(F.sort_array(F.collect_list(F.struct(
+        "bucket", scale.alias("n")))).alias("all")), "rarity")
+    return table.select(F.transform("all", lambda x: F.shiftleft(x["n"], 51))).scalar()
 
 
 def _need(n: Column, percent: int) -> Column:
     return F.ceil(n * percent / F.lit(100)).cast("int")
 
 
-def _bitmap(tokens: Column, part: int) -> Column:
-    """64 of the 256 bits that tokens set by their hashes."""
-    mine = F.filter(tokens, lambda t: F.shiftrightunsigned(t, 6).bitwiseAND(3) == part)
-    one = F.lit(1).cast("long")
-    return F.aggregate(mine, F.lit(0).cast("long"), lambda bits, t: bits.bitwiseOR(
-        F.call_function("shiftleft", one, t.bitwiseAND(63).cast("int"))))
+def _prefix(words: Column, rarity: Column, percent: int) -> Column:
+    """(most, least, tokens) of a line: bounds on its number of distinct tokens, and the rarest of them in order.
+
+    A token's place in the order is its first word's rarity and hash, then its
+    own hash. Every distinct first word begins a distinct token, so the tokens of
+    as many first words as the line may miss, and one more, are enough.
+    """
+    def code(word: Column) -> Column:
+        return bind(F.xxhash64(word), lambda x: F.get(rarity, x.bitwiseAND(BUCKETS - 1).cast("int")).bitwiseOR(
+            F.shiftrightunsigned(x, 13)))
+
+    def chosen(codes: Column, ranked: Column) -> Column:
+        most = F.size(codes)
+        last = F.get(ranked, F.least(most - _need(most, percent), F.size(ranked) - 1))
+        tokens = bind(last, lambda top: F.transform(codes, lambda x, at: F.when(x <= top, F.struct(
+            x.alias("code"), gram_hash(words, at, TOKEN_WORDS).alias("token")))))
+        tokens = F.sort_array(F.array_distinct(F.array_compact(tokens)))
+        return F.struct(most.alias("most"), F.size(ranked).alias("least"), tokens["token"].alias("tokens"))
+
+    whole = F.struct(F.lit(1).alias("most"), F.lit(1).alias("least"), F.array(
+        F.xxhash64(F.array_join(words, " "))).alias("tokens"))
+    codes = F.transform(F.slice(words, 1, F.size(words) - TOKEN_WORDS + 1), code)
+    return F.when(F.size(words) < TOKEN_WORDS, whole).otherwise(
+        bind(codes, lambda c: bind(F.sort_array(F.array_distinct(c)), lambda ranked: chosen(c, ranked))))
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -68,56 +90,49 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         "line_no", "line")).where(F.length(F.trim("line", F.lit(" " + SPACES))) > 0)
     lines = lines.withColumn("name", F.xxhash64("line"))
     place = F.struct("doc_id", "text_hash", "line_no")
-    names = cut_lineage(lines.groupBy("name").agg(
-        F.min(place).alias("first"), (F.min(place) != F.max(place)).alias("again")))
-
-    ordered = F.sort_array(F.transform(_tokens(F.col("line")), lambda t: F.shiftleft(F.coalesce(
-        F.get("rarity", t.bitwiseAND(BUCKETS - 1).cast("int")), F.lit(0)), 51).bitwiseOR(F.shiftrightunsigned(t, 13))))
-    rows = lines.select("name", "line", _rarity(lines).alias("rarity")).select("name", ordered.alias("tokens"))
-    rows = rows.withColumn("n", F.size("tokens"))
-    prefix = F.slice("tokens", F.lit(1), F.col("n") - _need(F.col("n"), percent) + 1)
-    meets = rows.select("name", "n", F.posexplode(prefix).alias("at", "token"))
-    meets = meets.repartition("token").groupBy("token", "name").agg(F.first("n").alias("n"), F.first("at").alias("at"))
-    shared = meets.withColumn("size", F.count("*").over(Window.partitionBy("token"))).where("size > 1").drop("size")
-    meets = cut_lineage(shared.join(names.select("name", "first"), "name"))
-
-    wanted = meets.select("name").distinct()
-    sets = lines.select("name", "line").join(wanted, "name").groupBy("name").agg(F.first("line").alias("line"))
-    sets = sets.select("name", _tokens(F.col("line")).alias("set"))
-    sets = cut_lineage(sets.select("name", "set", *[_bitmap(F.col("set"), k).alias(f"bits{k}") for k in range(4)]))
+    rows = lines.select("name", place.alias("place"), "line", _rarity(lines).alias("rarity")).select(
+        "name", "place", bind(split_words(F.col("line")), lambda words: _prefix(words, F.col("rarity"), percent)).alias("own"))
+    distinct = _stored(rows.groupBy("name").agg(
+        F.min("place").alias("first"), (F.min("place") != F.max("place")).alias("again"), F.first("own").alias("own")), "distinct")
+
+    meets = distinct.select("name", "own.most", "own.least", F.posexplode("own.tokens").alias("at", "token"))
+    meets = meets.withColumn("size", F.count("*").over(Window.partitionBy("token"))).where("size > 1").drop("size")
+    meets = _stored(meets.join(distinct.select("name", "first"), "name"), "meets")
 
     def similar(pairs: DataFrame) -> DataFrame:
         """The later lines of those (early, late) pairs whose whole sets are similar enough."""
+        pairs = _stored(pairs.distinct(), "pairs")
+        wanted = pairs.select(F.explode(F.array("early", "late")).alias("name")).distinct()
+        if wanted.count() <= BROADCAST_LINES:  # else Spark shuffles the lines to them
+            wanted = F.broadcast(wanted)
+        sets = lines.select("name", "line").join(wanted, "name").groupBy("name").agg(F.first("line").alias("line"))
+        sets = _stored(sets.select("name", bind(split_words(F.col("line")), _tokens).alias("set")), "sets")
         both = pairs.join(sets.select(F.col("name").alias("early"), F.col("set").alias("x")), "early").join(
             sets.select(F.col("name").alias("late"), F.col("set").alias("y")), "late")
         common = F.size(F.array_intersect("x", "y"))
         return both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select(
             F.col("late").alias("name")).distinct()
 
-    def possible(a: str, b: str, before: Column) -> Column:
+    def possible(before: Column) -> Column:
         """Length and position filters: the overlap from this token on, and ``before`` it, can be as large as needed."""
-        small, large = F.least(f"{a}.n", f"{b}.n"), F.greatest(f"{a}.n", f"{b}.n")
-        rest = F.least(F.col(f"{a}.n") - F.col(f"{a}.at"), F.col(f"{b}.n") - F.col(f"{b}.at")) + before
-        return (100 * small >= percent * large) & ((100 + percent) * rest >= percent * (small + large))
+        rest = F.least(F.col("a.most") - F.col("a.at"), F.col("b.most") - F.col("b.at")) + before
+        return (100 * F.col("a.most") >= percent * F.col("b.least")) & (
+            100 * F.col("b.most") >= percent * F.col("a.least")) & (
+                (100 + percent) * rest >= percent * (F.col("a.least") + F.col("b.least")))
 
-    heads = meets.groupBy("token").agg(F.min_by(F.struct("name", "n", "at"), "first").alias("head")).select(
+    heads = meets.groupBy("token").agg(F.min_by(F.struct("name", "most", "least", "at"), "first").alias("head")).select(
         "token", "head.*")
     star = meets.alias("b").join(heads.alias("a"), F.col("a.token") == F.col("b.token")).where(
-        "a.name <> b.name").where(possible("a", "b", F.least("a.at", "b.at")))
-    gone = cut_lineage(similar(star.select(F.col("a.name").alias("early"), F.col("b.name").alias("late")).distinct()))
-
-    marked = meets.join(gone.withColumn("gone", F.lit(True)), "name", "left").join(
-        sets.drop("set"), "name")
-    differ = sum((F.bit_count(F.col(f"a.bits{k}").bitwiseXOR(F.col(f"b.bits{k}"))) for k in range(4)), F.lit(0))
-    total = F.col("a.n") + F.col("b.n")
-    bound = (100 + percent) * (total - differ) >= 2 * percent * total
+        "a.name <> b.name").where(possible(F.least("a.at", "b.at")))
+    gone = _stored(similar(star.select(F.col("a.name").alias("early"), F.col("b.name").alias("late"))), "gone")
+
     # Similar lines have no common token before their first one, so it is enough to find each pair there.
-    rest = marked.alias("a").join(marked.where("gone IS NULL").alias("b"), (
-        F.col("a.token") == F.col("b.token")) & (F.col("a.first") < F.col("b.first")) & possible("a", "b", F.lit(0)) & bound)
-    gone = gone.unionByName(similar(rest.select(F.col("a.name").alias("early"), F.col("b.name").alias(
-        "late")).distinct()))
+    rest = meets.alias("a").join(meets.join(gone, "name", "left_anti").alias("b"), (
+        F.col("a.token") == F.col("b.token")) & (F.col("a.first") < F.col("b.first")) & possible(F.lit(0)))
+    gone = gone.unionByName(similar(rest.select(F.col("a.name").alias("early"), F.col("b.name").alias("late"))))
 
-    acted = names.join(gone.withColumn("gone", F.lit(True)), "name", "left").where("again OR gone")
+    acted = distinct.select("name", "first", "again").join(gone.withColumn("gone", F.lit(True)), "name", "left").where(
+        "again OR gone")
     return lines.drop("line").join(acted, "name").where(
         F.coalesce("gone", F.lit(False)) | (place != F.col("first"))).select("doc_id", "text_hash", "line_no")
 
@@ -127,13 +142,16 @@ def drop_repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     All rows and other columns stay; see repeated_lines for which lines go. A
     text that loses every line becomes empty. A null text stays null with no lines.
+    Columns of ``docs`` named n_lines or n_removed are replaced.
     """
-    gone = repeated_lines(docs, percent).groupBy(F.col("doc_id").alias("gone_id"), F.col("text_hash").alias(
-        "gone_hash")).agg(F.collect_set("line_no").alias("gone"))
-    same = docs["doc_id"].eqNullSafe(gone["gone_id"]) & (F.xxhash64(docs["text"]) == gone["gone_hash"])
-    lines = F.split("text", "\n")
-    left = F.filter(lines, lambda line, at: ~F.array_contains("gone", at))
-    cut = docs.join(gone, same, "left").withColumns({
-        "n_lines": F.coalesce(F.size(lines), F.lit(0)), "n_removed": F.coalesce(F.size("gone"), F.lit(0)),
-        "text": F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))})
-    return cut.drop("gone_id", "gone_hash", "gone")
+    gone = repeated_lines(docs, percent).groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("places"))
+    rows = docs.select(F.struct("*").alias("doc"))
+    same = F.col("doc.doc_id").eqNullSafe(gone["doc_id"]) & (F.xxhash64("doc.text") == gone["text_hash"])
+    lines = F.split("doc.text", "\n")
+    left = F.filter(lines, lambda line, at: ~F.array_contains("places", at))
+    cut = rows.join(gone, same, "left").withColumn("cut", F.when(
+        F.col("places").isNull(), F.col("doc.text")).otherwise(F.array_join(left, "\n")))
+    new = {"text": F.col("cut"), "n_lines": F.coalesce(F.size(lines), F.lit(0)),
+           "n_removed": F.coalesce(F.size("places"), F.lit(0))}
+    names = docs.columns + [name for name in new if name not in docs.columns]
+    return cut.select(*[new[name].alias(name) if name in new else F.col(f"doc.`{name}`") for name in names])

@@ -51,3 +51,10 @@ def test_lines_match_all_pairs(spark, seed):
 
 def test_empty_table(spark):
     assert drop_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_columns_with_clashing_names_stay(spark):
+    rows = [(1, "same line", "a", "b", "c"), (2, "same line", "d", "e", "f")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, gone string, places string, text_hash string")
+    got = drop_repeated_lines(table).orderBy("doc_id").collect()
+    assert [tuple(row) for row in got] == [(1, "same line", "a", "b", "c", 1, 0), (2, "", "d", "e", "f", 1, 1)]
