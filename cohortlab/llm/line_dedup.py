@@ -51,30 +51,37 @@ def _need(n: Column, percent: int) -> Column:
     return F.ceil(n * percent / F.lit(100)).cast("int")
 
 
+def _bitmap(tokens: Column, part: int) -> Column:
+    """64 of the 256 bits that tokens set by their hashes."""
+    mine = F.filter(tokens, lambda t: F.shiftrightunsigned(t, 6).bitwiseAND(3) == part)
+    one = F.lit(1).cast("long")
+    return F.aggregate(mine, F.lit(0).cast("long"), lambda bits, t: bits.bitwiseOR(
+        F.call_function("shiftleft", one, t.bitwiseAND(63).cast("int"))))
+
+
 def _prefix(words: Column, rarity: Column, percent: int) -> Column:
-    """(most, least, tokens) of a line: bounds on its number of distinct tokens, and the rarest of them in order.
+    """The rarest tokens of a line in order, at least as many as it may miss and one more.
 
     A token's place in the order is its first word's rarity and hash, then its
     own hash. Every distinct first word begins a distinct token, so the tokens of
-    as many first words as the line may miss, and one more, are enough.
+    so many first words are enough.
     """
-    def code(word: Column) -> Column:
-        return bind(F.xxhash64(word), lambda x: F.get(rarity, x.bitwiseAND(BUCKETS - 1).cast("int")).bitwiseOR(
-            F.shiftrightunsigned(x, 13)))
+    firsts = F.transform(F.slice(words, 1, F.size(words) - TOKEN_WORDS + 1), lambda word: F.xxhash64(word))
+    codes = F.transform(firsts, lambda x: F.get(rarity, x.bitwiseAND(BUCKETS - 1).cast("int")).bitwiseOR(
+        F.shiftrightunsigned(x, 13)))
+
+    def chosen(codes: Column, last: Column) -> Column:
+        tokens = F.transform(codes, lambda x, at: F.when(x <= last, F.struct(
+            x.alias("code"), gram_hash(words, at, TOKEN_WORDS).alias("token"))))
+        return F.sort_array(F.array_distinct(F.array_compact(tokens)))["token"]
 
-    def chosen(codes: Column, ranked: Column) -> Column:
+    def last(codes: Column) -> Column:
         most = F.size(codes)
-        last = F.get(ranked, F.least(most - _need(most, percent), F.size(ranked) - 1))
-        tokens = bind(last, lambda top: F.transform(codes, lambda x, at: F.when(x <= top, F.struct(
-            x.alias("code"), gram_hash(words, at, TOKEN_WORDS).alias("token")))))
-        tokens = F.sort_array(F.array_distinct(F.array_compact(tokens)))
-        return F.struct(most.alias("most"), F.size(ranked).alias("least"), tokens["token"].alias("tokens"))
+        return bind(F.sort_array(F.array_distinct(codes)), lambda ranked: F.get(
+            ranked, F.least(most - _need(most, percent), F.size(ranked) - 1)))
 
-    whole = F.struct(F.lit(1).alias("most"), F.lit(1).alias("least"), F.array(
-        F.xxhash64(F.array_join(words, " "))).alias("tokens"))
-    codes = F.transform(F.slice(words, 1, F.size(words) - TOKEN_WORDS + 1), code)
-    return F.when(F.size(words) < TOKEN_WORDS, whole).otherwise(
-        bind(codes, lambda c: bind(F.sort_array(F.array_distinct(c)), lambda ranked: chosen(c, ranked))))
+    return F.when(F.size(words) < TOKEN_WORDS, _tokens(words)).otherwise(
+        bind(codes, lambda c: bind(last(c), lambda code: chosen(c, code))))
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -95,33 +102,37 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     distinct = _stored(rows.groupBy("name").agg(
         F.min("place").alias("first"), (F.min("place") != F.max("place")).alias("again"), F.first("own").alias("own")), "distinct")
 
-    meets = distinct.select("name", "own.most", "own.least", F.posexplode("own.tokens").alias("at", "token"))
+    meets = distinct.select("name", F.posexplode("own").alias("at", "token"))
     meets = meets.withColumn("size", F.count("*").over(Window.partitionBy("token"))).where("size > 1").drop("size")
-    meets = _stored(meets.join(distinct.select("name", "first"), "name"), "meets")
+    meets = _stored(meets, "meets")
+    wanted = meets.select("name").distinct()
+    if wanted.count() <= BROADCAST_LINES:  # else Spark shuffles the lines to them
+        wanted = F.broadcast(wanted)
+    sets = lines.select("name", "line").join(wanted, "name").groupBy("name").agg(F.first("line").alias("line"))
+    sets = sets.select("name", bind(split_words(F.col("line")), _tokens).alias("set"))
+    sets = _stored(sets.select("name", "set", F.size("set").alias("n"), *[
+        _bitmap(F.col("set"), k).alias(f"bits{k}") for k in range(4)]), "sets")
+    meets = _stored(meets.join(sets.drop("set"), "name").join(distinct.select("name", "first"), "name"), "bounds")
 
     def similar(pairs: DataFrame) -> DataFrame:
         """The later lines of those (early, late) pairs whose whole sets are similar enough."""
-        pairs = _stored(pairs.distinct(), "pairs")
-        wanted = pairs.select(F.explode(F.array("early", "late")).alias("name")).distinct()
-        if wanted.count() <= BROADCAST_LINES:  # else Spark shuffles the lines to them
-            wanted = F.broadcast(wanted)
-        sets = lines.select("name", "line").join(wanted, "name").groupBy("name").agg(F.first("line").alias("line"))
-        sets = _stored(sets.select("name", bind(split_words(F.col("line")), _tokens).alias("set")), "sets")
-        both = pairs.join(sets.select(F.col("name").alias("early"), F.col("set").alias("x")), "early").join(
+        both = pairs.distinct().join(sets.select(F.col("name").alias("early"), F.col("set").alias("x")), "early").join(
             sets.select(F.col("name").alias("late"), F.col("set").alias("y")), "late")
         common = F.size(F.array_intersect("x", "y"))
         return both.where(100 * common >= percent * (F.size("x") + F.size("y") - common)).select(
             F.col("late").alias("name")).distinct()
 
     def possible(before: Column) -> Column:
-        """Length and position filters: the overlap from this token on, and ``before`` it, can be as large as needed."""
-        rest = F.least(F.col("a.most") - F.col("a.at"), F.col("b.most") - F.col("b.at")) + before
-        return (100 * F.col("a.most") >= percent * F.col("b.least")) & (
-            100 * F.col("b.most") >= percent * F.col("a.least")) & (
-                (100 + percent) * rest >= percent * (F.col("a.least") + F.col("b.least")))
-
-    heads = meets.groupBy("token").agg(F.min_by(F.struct("name", "most", "least", "at"), "first").alias("head")).select(
-        "token", "head.*")
+        """Whether the overlap can be large enough: by both lengths, by the tokens from this one on and ``before``
+        it, and by the bits in which the lines differ."""
+        small, total = F.least("a.n", "b.n"), F.col("a.n") + F.col("b.n")
+        rest = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) + before
+        differ = sum((F.bit_count(F.col(f"a.bits{k}").bitwiseXOR(F.col(f"b.bits{k}"))) for k in range(4)), F.lit(0))
+        return (100 * small >= percent * (total - small)) & ((100 + percent) * rest >= percent * total) & (
+            (100 + percent) * (total - differ) >= 2 * percent * total)
+
+    heads = meets.groupBy("token").agg(F.min_by(F.struct(*[c for c in meets.columns if c != "token"]), "first").alias(
+        "head")).select("token", "head.*")
     star = meets.alias("b").join(heads.alias("a"), F.col("a.token") == F.col("b.token")).where(
         "a.name <> b.name").where(possible(F.least("a.at", "b.at")))
     gone = _stored(similar(star.select(F.col("a.name").alias("early"), F.col("b.name").alias("late"))), "gone")
