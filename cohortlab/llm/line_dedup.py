@@ -1,9 +1,9 @@
 """Removes lines that repeat an earlier line of the corpus, exactly or nearly.
 
-An exact set-similarity join. A line's tokens are its runs of five words,
-ordered by how rare the first word of the run is. Two lines can only be similar
-enough if they share one of the rarest few tokens of each, so only these few are
-hashed, and only for distinct lines. Position and length filters discard
+An exact set-similarity join. A line's tokens are its runs of five words; they
+are ordered by rarity, and two lines can only be similar enough if they share
+one of the rarest few of each. Only these few are shuffled, once for each
+distinct line. Length and position filters and a bitmap bound discard
 most meetings, and the rest is decided on the whole token sets.
 
 Lines that share a token are first compared with the earliest of them, and
@@ -37,14 +37,18 @@ def _tokens(words: Column) -> Column:
 
 
 def _rarity(lines: DataFrame) -> Column:
-    """For each hash bucket how often words of all lines fall into it, as 12 bits on a logarithmic scale: one array."""
-    words = lines.select(F.explode(split_words(F.col("line"))).alias("word"))
-    counts = words.groupBy(F.xxhash64("word").bitwiseAND(BUCKETS - 1).cast("int").alias("bucket")).agg(F.count("*").alias("n"))
+    """For each hash bucket how often tokens of all lines fall into it, as the upper 12 bits of 63: one array."""
+    words = lines.select(split_words(F.col("line")).alias("words"))
+    tokens = words.select("words", F.explode(gram_starts(F.col("words"), TOKEN_WORDS)).alias("at")).select(
+        gram_hash(F.col("words"), F.col("at"), TOKEN_WORDS).alias("token"))
+    counts = tokens.groupBy(F.col("token").bitwiseAND(BUCKETS - 1).cast("int").alias("bucket")).agg(
+        F.count("*").alias("n"))
     buckets = lines.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
-    scale = F.floor(F.log2(F.coalesce("n", F.lit(0)) + 1) * 64)
-    table = _stored(buckets.join(counts, "bucket", "left").agg(F.sort_array(F.collect_list(F.struct(
-        "bucket", scale.alias("n")))).alias("all")), "rarity")
-    return table.select(F.transform("all", lambda x: F.shiftleft(x["n"], 51))).scalar()
+    table = _stored(buckets.join(counts, "bucket", "left").agg(
+        F.sort_array(F.collect_list(F.struct("bucket", F.coalesce("n", F.lit(0)).alias("n")))).alias("all"),
+        F.greatest(F.avg("n"), F.lit(1.0)).alias("mean")), "rarity")
+    return table.select(F.transform("all", lambda x: F.shiftleft(F.least(
+        x["n"] * 512 / F.col("mean"), F.lit(4095)).cast("long"), 51))).scalar()
 
 
 def _need(n: Column, percent: int) -> Column:
@@ -59,29 +63,11 @@ def _bitmap(tokens: Column, part: int) -> Column:
         F.call_function("shiftleft", one, t.bitwiseAND(63).cast("int"))))
 
 
-def _prefix(words: Column, rarity: Column, percent: int) -> Column:
-    """The rarest tokens of a line in order, at least as many as it may miss and one more.
-
-    A token's place in the order is its first word's rarity and hash, then its
-    own hash. Every distinct first word begins a distinct token, so the tokens of
-    so many first words are enough.
-    """
-    firsts = F.transform(F.slice(words, 1, F.size(words) - TOKEN_WORDS + 1), lambda word: F.xxhash64(word))
-    codes = F.transform(firsts, lambda x: F.get(rarity, x.bitwiseAND(BUCKETS - 1).cast("int")).bitwiseOR(
-        F.shiftrightunsigned(x, 13)))
-
-    def chosen(codes: Column, last: Column) -> Column:
-        tokens = F.transform(codes, lambda x, at: F.when(x <= last, F.struct(
-            x.alias("code"), gram_hash(words, at, TOKEN_WORDS).alias("token"))))
-        return F.sort_array(F.array_distinct(F.array_compact(tokens)))["token"]
-
-    def last(codes: Column) -> Column:
-        most = F.size(codes)
-        return bind(F.sort_array(F.array_distinct(codes)), lambda ranked: F.get(
-            ranked, F.least(most - _need(most, percent), F.size(ranked) - 1)))
-
-    return F.when(F.size(words) < TOKEN_WORDS, _tokens(words)).otherwise(
-        bind(codes, lambda c: bind(last(c), lambda code: chosen(c, code))))
+def _prefix(tokens: Column, rarity: Column, percent: int) -> Column:
+    """The rarest tokens of a line in order: as many as it may miss, and one more."""
+    ordered = F.sort_array(F.transform(tokens, lambda t: F.get(rarity, t.bitwiseAND(BUCKETS - 1).cast("int")).bitwiseOR(
+        F.shiftrightunsigned(t, 13))))
+    return F.slice(ordered, F.lit(1), F.size(tokens) - _need(F.size(tokens), percent) + 1)
 
 
 def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -98,7 +84,8 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     lines = lines.withColumn("name", F.xxhash64("line"))
     place = F.struct("doc_id", "text_hash", "line_no")
     rows = lines.select("name", place.alias("place"), "line", _rarity(lines).alias("rarity")).select(
-        "name", "place", bind(split_words(F.col("line")), lambda words: _prefix(words, F.col("rarity"), percent)).alias("own"))
+        "name", "place", bind(bind(split_words(F.col("line")), _tokens), lambda tokens: _prefix(
+            tokens, F.col("rarity"), percent)).alias("own"))
     distinct = _stored(rows.groupBy("name").agg(
         F.min("place").alias("first"), (F.min("place") != F.max("place")).alias("again"), F.first("own").alias("own")), "distinct")
 
