@@ -30,6 +30,11 @@ def _stored(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.parquet(folder)
 
 
+def _small(names: DataFrame) -> DataFrame:
+    """The names with a broadcast hint if there are few enough; else Spark shuffles the other side to them."""
+    return F.broadcast(names) if names.count() <= BROADCAST_LINES else names
+
+
 def _tokens(words: Column) -> Column:
     """Distinct hashes of the runs of five words; of the whole line if it has fewer."""
     return F.when(F.size(words) < TOKEN_WORDS, F.array(F.xxhash64(F.array_join(words, " ")))).otherwise(
@@ -93,9 +98,7 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     meets = meets.withColumn("size", F.count("*").over(Window.partitionBy("token"))).where("size > 1").drop("size")
     meets = _stored(meets, "meets")
     wanted = meets.select("name").distinct()
-    if wanted.count() <= BROADCAST_LINES:  # else Spark shuffles the lines to them
-        wanted = F.broadcast(wanted)
-    sets = lines.select("name", "line").join(wanted, "name").groupBy("name").agg(F.first("line").alias("line"))
+    sets = lines.select("name", "line").join(_small(wanted), "name").groupBy("name").agg(F.first("line").alias("line"))
     sets = sets.select("name", bind(split_words(F.col("line")), _tokens).alias("set"))
     sets = _stored(sets.select("name", "set", F.size("set").alias("n"), *[
         _bitmap(F.col("set"), k).alias(f"bits{k}") for k in range(4)]), "sets")
@@ -129,9 +132,9 @@ def repeated_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         F.col("a.token") == F.col("b.token")) & (F.col("a.first") < F.col("b.first")) & possible(F.lit(0)))
     gone = gone.unionByName(similar(rest.select(F.col("a.name").alias("early"), F.col("b.name").alias("late"))))
 
-    acted = distinct.select("name", "first", "again").join(gone.withColumn("gone", F.lit(True)), "name", "left").where(
-        "again OR gone")
-    return lines.drop("line").join(acted, "name").where(
+    acted = _stored(distinct.select("name", "first", "again").join(
+        gone.withColumn("gone", F.lit(True)), "name", "left").where("again OR gone"), "acted")
+    return lines.drop("line").join(_small(acted), "name").where(
         F.coalesce("gone", F.lit(False)) | (place != F.col("first"))).select("doc_id", "text_hash", "line_no")
 
 
