@@ -10,6 +10,7 @@ or ran twice leave no archive behind.
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
@@ -26,6 +27,15 @@ MANIFEST = "file string, temporary string, records long, bytes long"
 RECORDS = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string"
 
 
+def _store(folder: str) -> tuple[fs.FileSystem, str]:
+    """File system and path of a folder that Spark writes to; Spark's s3a and s3n are s3 here."""
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
+
+
+def _one_task_each(manifest: DataFrame) -> DataFrame:
+    return manifest.repartitionByRange(max(manifest.count(), 1), "file")
+
+
 def _named(page_id: int | None) -> str:
     return f"<urn:page:{'' if page_id is None else page_id}>"
 
@@ -54,7 +64,7 @@ def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, s
 
 def _writer(folder: str, roll_bytes: int, date: str) -> Callable:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = _store(folder)
         shard, number, out, done, again = None, 0, None, [], {}
 
         def finish() -> None:
@@ -88,7 +98,7 @@ def _writer(folder: str, roll_bytes: int, date: str) -> Callable:
 
 def _renamer(folder: str) -> Callable:
     def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = _store(folder)
         for batch in batches:
             for row in batch.to_pylist():
                 if store.get_file_info(f"{root}/{row['temporary']}").type != fs.FileType.NotFound:
@@ -127,13 +137,13 @@ def write_archives(pages: DataFrame, folder: str, roll_bytes: int = 64 << 20, pa
         ~F.col("page_id").eqNullSafe(F.col("first_id"))).distinct()
     rows = rows.drop("size").withColumns({"refers_to": F.lit(None).cast("long"), "page": F.lit(True)}).unionByName(
         again.withColumnRenamed("first_id", "refers_to").withColumn("page", F.lit(False)), allowMissingColumns=True)
-    rows = rows.withColumn("range", range_of("page_id")).repartition(max(ranges, 1), "range").sortWithinPartitions(
+    rows = rows.withColumn("range", range_of("page_id")).repartitionById(max(ranges, 1), "range").sortWithinPartitions(
         "range", "page_id", "payload_digest", "page", "url")
-    store, root = fs.FileSystem.from_uri(folder)
+    store, root = _store(folder)
     store.create_dir(root)
     rows.mapInArrow(_writer(folder, roll_bytes, date), MANIFEST).write.parquet(f"{folder}/manifest")
     manifest = spark.read.parquet(f"{folder}/manifest")
-    manifest.repartition("file").mapInArrow(_renamer(folder), "records long").agg(F.sum("records")).collect()
+    _one_task_each(manifest).mapInArrow(_renamer(folder), "records long").agg(F.sum("records")).collect()
     return manifest
 
 
@@ -159,7 +169,7 @@ def read_archives(manifest: DataFrame, folder: str, with_html: bool = False) ->
     Size and digest of a response are taken from the payload that was read.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(folder)
+        store, root = _store(folder)
         for name in (row["file"] for batch in batches for row in batch.to_pylist()):
             rows, held = [], 0
             with store.open_input_stream(f"{root}/{name}", compression=None) as stream:
@@ -184,4 +194,4 @@ def read_archives(manifest: DataFrame, folder: str, with_html: bool = False) ->
     kinds = {"long": pa.int64(), "string": pa.string()}
     columns = RECORDS + ", html string" * with_html
     schema = pa.schema([(c.split()[0], kinds[c.split()[1]]) for c in columns.split(", ")])
-    return manifest.select("file").repartition("file").mapInArrow(read, columns)
+    return _one_task_each(manifest.select("file")).mapInArrow(read, columns)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import gzip
 import hashlib
 
-from cohortlab.llm.warc import read_archives, write_archives
+from pyspark.sql import functions as F
+
+from cohortlab.llm.warc import _store, read_archives, write_archives
 from cohortlab.session import job_folder
 
 
@@ -25,7 +27,9 @@ def test_round_trip(spark):
         folder = job_folder(spark, "pages")
         folder = folder if "://" in folder or folder.startswith("file:") else f"file://{folder}"
         manifest = write_archives(pages.repartition(parts), folder, roll_bytes=2000, pages_per_range=70)
-        got = read_archives(manifest, folder, with_html=True).collect()
+        read = read_archives(manifest, folder, with_html=True)
+        assert read.select(F.spark_partition_id()).distinct().count() > 3
+        got = read.collect()
         seen.append(archives(folder))
         assert len(seen[-1]) == manifest.count() > 3
         assert all(gzip.decompress(data).startswith(b"WARC/1.1\r\n") for data in seen[-1].values())
@@ -48,3 +52,9 @@ def test_empty_table(spark):
     folder = "file://" + job_folder(spark, "none").removeprefix("file:")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert read_archives(write_archives(pages, folder), folder).collect() == []
+
+
+def test_folders_by_the_names_that_spark_uses(monkeypatch):
+    monkeypatch.setenv("AWS_EC2_METADATA_DISABLED", "true")
+    store, path = _store("s3a://bucket/archives?region=eu-west-1")
+    assert (store.type_name, path) == ("s3", "bucket/archives")
