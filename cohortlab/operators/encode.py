@@ -102,3 +102,15 @@ def sigma_filter(df: DataFrame, cols: list[str], k: float = 3.0, sequential: boo
         for c, (m, s) in bounds(df, cols).items():
             out = keep(out, c, m, s)
     return out
+
+
+def sigma_dropped_by(df: DataFrame, cols: list[str], k: float = 3.0) -> DataFrame:
+    """``df`` with dropped_by: the column at which the sequential sigma_filter drops the row, NULL if it stays."""
+    dropped = F.lit(None).cast("string")
+    for c in cols:
+        value = present(c, df.schema[c].dataType)
+        m, s = df.where(dropped.isNull()).agg(F.avg(value), F.stddev_samp(value)).first()
+        if m is not None and s is not None:
+            outside = (value < F.lit(m - k * s)) | (value > F.lit(m + k * s))
+            dropped = F.coalesce(dropped, F.when(outside, F.lit(c)))
+    return df.withColumn("dropped_by", dropped)
