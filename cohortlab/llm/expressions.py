@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 SPACES = "\t\n\x0b\x0c\r"
 
@@ -31,3 +31,10 @@ def gram_starts(words: Column, size: int) -> Column:
     """Indexes at which a run of ``size`` words starts; empty if there are fewer words."""
     return F.when(F.size(words) >= size, F.sequence(F.lit(0), F.size(words) - size)).otherwise(
         F.array().cast("array<int>"))
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or with underscores after it one that no column of ``df`` has."""
+    while name in df.columns:
+        name += "_"
+    return name

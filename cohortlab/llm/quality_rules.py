@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from cohortlab.llm.expressions import SPACES, bind, gram_hash, gram_starts, split_words
+from cohortlab.llm.expressions import SPACES, bind, free_name, gram_hash, gram_starts, split_words
 from cohortlab.llm.ngram_model import fit_log_ratios, log_ratio
 
 MIN_WORDS = 50
@@ -51,22 +51,24 @@ def quality_verdicts(docs: DataFrame, trusted: Column, threshold: float = THRESH
     ``docs`` has text, and ``trusted`` is a condition on its columns that marks target texts. New columns: n_words,
     word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed (too few words, or too many of them in
     repeated 3-word windows), score (log-ratio per n-gram) and kept. A null text has no words and fails.
+    Other columns stay; those with a new column's name are replaced.
     """
     weights = fit_log_ratios(docs, trusted).scalar()
     text = F.coalesce("text", F.lit(""))
-    rows = docs.withColumns({"words": split_words(F.col("text")), "weights": weights})
+    own_words, own_weights = free_name(docs, "words"), free_name(docs, "weights")
+    rows = docs.withColumns({own_words: split_words(F.col("text")), own_weights: weights})
     lines = F.filter(F.split(text, "\n"), lambda line: F.length(F.trim(line, F.lit(" " + SPACES))) > 0)
     without = text
     for symbol in SYMBOLS:
         without = F.replace(without, F.lit(symbol), F.lit(""))
     rows = rows.withColumns({
-        "n_words": F.size("words").cast("long"),
-        "word_chars": F.length(F.array_join("words", "")).cast("long"),
+        "n_words": F.size(own_words).cast("long"),
+        "word_chars": F.length(F.array_join(own_words, "")).cast("long"),
         "n_symbols": (F.length(text) - F.length(without)).cast("long"),
         "n_dup_lines": bind(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))).cast("long"),
-        "n_repeat_words": bind(F.col("words"), _repeated_words).cast("long"),
-        "score": bind(F.col("words"), lambda w: log_ratio(w, F.col("weights"))) / F.greatest(
-            2 * F.size("words") - 1, F.lit(1))})
+        "n_repeat_words": bind(F.col(own_words), _repeated_words).cast("long"),
+        "score": bind(F.col(own_words), lambda w: log_ratio(w, F.col(own_weights))) / F.greatest(
+            2 * F.size(own_words) - 1, F.lit(1))})
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    rows = rows.drop("words", "weights").withColumn("base_failed", failed)
+    rows = rows.drop(own_words, own_weights).withColumn("base_failed", failed)
     return rows.withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
