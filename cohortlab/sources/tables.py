@@ -29,14 +29,3 @@ def code_book(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def measure_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, MEASURE_CATALOG)
-
-
-def read_csv(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """A headed CSV export. Types are inferred unless a schema is given; an
-    unnamed first column (an exported row index) is renamed ``row_id``."""
-    reader = spark.read.option("header", True)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    df = reader.csv(path)
-    if df.columns and df.columns[0] in ("_c0", ""):
-        df = df.withColumnRenamed(df.columns[0], "row_id")
-    return df
