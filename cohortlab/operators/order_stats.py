@@ -1,11 +1,10 @@
 """Exact ranks and percentiles without collecting a column into one task.
 
 A window ordered over a whole column puts every value of that column into a
-single task. Here values are first counted (so repeated values collapse before
-any shuffle), then split into range buckets by an approximate quantile sketch,
-ranked within ``(key, bucket)`` and shifted by the exact size of all lower
-buckets. Results are exact; only the bucket boundaries are approximate, which
-just balances the work.
+single task. Here values are first counted, so repeated values collapse before
+any shuffle. While a column has few distinct values, one task ranks them. Beyond
+that the counts are dealt into ranges of bounded size, ranked within their range
+and shifted by the exact size of all lower ranges.
 """
 
 from __future__ import annotations
@@ -13,40 +12,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Range buckets per key; each (key, bucket) window holds about 1/BUCKETS of a key's values.
-BUCKETS = 64
+from cohortlab.operators.util import bounded_broadcast
+from cohortlab.session import cut_lineage
+
+# Distinct values that one task puts in order; more are dealt over more ranges.
+RANGE_ROWS = 100_000
 
 
 def cumulative(counts: DataFrame, keys: list[str], value: str, weights: list[str],
-               buckets: int = BUCKETS) -> DataFrame:
+               range_rows: int = RANGE_ROWS) -> DataFrame:
     """For every weight column ``w`` add ``w_before``: the sum of ``w`` over rows
     of the same key whose ``value`` is strictly smaller.
 
-    ``counts`` holds one row per ``(keys..., value)`` with non-NULL values.
+    ``counts`` holds one row per ``(keys..., value)``; NULL counts as larger than
+    every value. It is stored first, as its size sets the number of ranges.
     """
     if not keys:
-        counts = counts.withColumn("_all", F.lit(0))
-        out = cumulative(counts, ["_all"], value, weights, buckets)
-        return out.drop("_all")
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = counts.groupBy(*keys).agg(
-        F.percentile_approx(value, probs, 10_000).alias("_bounds"))
-    # One small row per key: the number of keys is set by the schema
-    # (features x groups), not by the row count.
-    b = counts.join(F.broadcast(bounds), keys)
-    b = b.withColumn("_bucket", F.size(F.filter("_bounds", lambda x: x < F.col(value)))).drop("_bounds")
-    totals = b.groupBy(*keys, "_bucket").agg(*[F.sum(w).alias(f"_t_{w}") for w in weights])
-    below = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *keys, "_bucket",
-        *[F.coalesce(F.sum(f"_t_{w}").over(below), F.lit(0)).alias(f"_o_{w}") for w in weights])
-    inside = Window.partitionBy(*keys, "_bucket").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = b.select(
-        "*", *[F.coalesce(F.sum(w).over(inside), F.lit(0)).alias(f"_in_{w}") for w in weights])
-    out = ranked.join(F.broadcast(offsets), keys + ["_bucket"])
-    return out.select(
-        *[c for c in counts.columns],
-        *[(F.col(f"_in_{w}") + F.col(f"_o_{w}")).alias(f"{w}_before") for w in weights])
+        return cumulative(counts.withColumn("_all", F.lit(0)), ["_all"], value, weights, range_rows).drop("_all")
+    counts, rising = cut_lineage(counts), F.col(value).asc_nulls_last()
+    sizes = counts.groupBy(*keys).count().agg(F.max("count").alias("largest"), F.sum("count").alias("total")).first()
+
+    def running(*groups: str):
+        return Window.partitionBy(*groups).orderBy(rising).rowsBetween(Window.unboundedPreceding, -1)
+
+    if (sizes["largest"] or 0) <= range_rows:
+        return counts.select("*", *[F.coalesce(F.sum(w).over(running(*keys)), F.lit(0)).alias(f"{w}_before")
+                                    for w in weights])
+    # Stored again, so that a lost task can't come back with other ranges.
+    ranges = cut_lineage(counts.repartitionByRange(-(-sizes["total"] // range_rows), *keys, rising))
+    ranges = ranges.withColumn("_range", F.spark_partition_id())
+    lower = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranges.groupBy(*keys, "_range").agg(*[F.sum(w).alias(w) for w in weights]).select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys], F.col("_range").alias("_k__range"),
+        *[F.coalesce(F.sum(w).over(lower), F.lit(0)).alias(f"_o_{w}") for w in weights])
+    inside = ranges.select("*", *[F.coalesce(F.sum(w).over(running("_range", *keys)), F.lit(0)).alias(f"_in_{w}")
+                                  for w in weights])
+    same = [F.col(k).eqNullSafe(F.col(f"_k_{k}")) for k in [*keys, "_range"]]
+    return inside.join(bounded_broadcast(offsets), same).select(
+        *counts.columns, *[(F.col(f"_in_{w}") + F.col(f"_o_{w}")).alias(f"{w}_before") for w in weights])
 
 
 def value_counts(long_df: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -96,10 +99,10 @@ def percentiles(long_df: DataFrame, keys: list[str], value: str,
         *[F.max(F.when(F.col("_q") == k, F.col("_pv"))).alias(k) for k in probs])
 
 
-def row_positions(df: DataFrame, order_col: str, buckets: int = BUCKETS) -> DataFrame:
+def row_positions(df: DataFrame, order_col: str) -> DataFrame:
     """0-based position of each row by a unique ordering column, exact and
     computed without a single-task global sort."""
     counts = df.select(order_col).groupBy(order_col).agg(F.count(F.lit(1)).alias("n"))
-    cum = cumulative(counts, [], order_col, ["n"], buckets)
+    cum = cumulative(counts, [], order_col, ["n"])
     return cum.select(order_col, F.col("n_before").alias("position"))
 

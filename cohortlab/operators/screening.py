@@ -1,51 +1,74 @@
 """Feature screening against a class target: rank-sum tests, chi-square,
 conditional Gini and entropy, information value and feature selection.
 
-All statistics start from per-value class counts ``(feature, value, c_0..c_k)``,
-which collapse repeated values before any shuffle; ordered statistics add
-exact cumulative counts from :mod:`order_stats`.
+All statistics read one stored table of value counts (:func:`count_values`), so
+the rows are unpivoted once, however many statistics a report asks for.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.functions.missing import col
 from cohortlab.functions.probability import chi2_sf, erfc
 from cohortlab.operators import order_stats
+from cohortlab.session import cut_lineage
 
 
-def class_counts(long_df: DataFrame, label: str, classes: list[str], value: str = "value",
-                 keys: tuple[str, ...] = ("feature",)) -> DataFrame:
-    """``(keys..., value, c0..ck)`` counts of each class per distinct value."""
-    return long_df.groupBy(*keys, value).agg(*[
-        F.sum((F.col(label) == c).cast("long")).alias(f"c{i}") for i, c in enumerate(classes)])
+@dataclass
+class ValueCounts:
+    """How often each value of each feature occurs with each of ``classes``.
+
+    ``numeric`` and ``text`` hold ``(feature, value, c0..ck)``, where ``c0`` counts rows of
+    the first class; missing values are one row with the value NULL. ``numeric``
+    also has ``c0_before`` and so on, the counts of all smaller values.
+    """
+
+    classes: list[str]
+    numeric: DataFrame
+    text: DataFrame | None = None
+
+    def column(self, name: str, suffix: str = "") -> Column:
+        """The counts of the class ``name``."""
+        return F.col(f"c{self.classes.index(name)}{suffix}")
+
+    @property
+    def columns(self) -> list[str]:
+        return [f"c{i}" for i in range(len(self.classes))]
+
+
+def count_values(numeric_long: DataFrame, text_long: DataFrame | None, label: str, classes: list[str]) -> ValueCounts:
+    """Counts and stores the values of ``(feature, value, label)`` rows; rows of other classes are left out."""
+    def count(long_df: DataFrame) -> DataFrame:
+        return long_df.where(F.col(label).isin(*classes)).groupBy("feature", "value").agg(*[
+            F.sum((F.col(label) == c).cast("long")).alias(f"c{i}") for i, c in enumerate(classes)])
+
+    numeric = order_stats.cumulative(count(numeric_long), ["feature"], "value", [f"c{i}" for i in range(len(classes))])
+    return ValueCounts(classes, numeric, None if text_long is None else cut_lineage(count(text_long)))
 
 
 def mann_whitney(long_df: DataFrame, label: str, pairs: list[tuple[str, str]]) -> DataFrame:
+    """:func:`rank_sums` of ``(feature, value, label)`` rows."""
+    return rank_sums(count_values(long_df, None, label, sorted({c for p in pairs for c in p})), pairs)
+
+
+def rank_sums(counts: ValueCounts, pairs: list[tuple[str, str]]) -> DataFrame:
     """U of the first group and the two-sided p-value (normal approximation
-    with tie and continuity corrections) for each class pair and feature.
-    ``long_df`` holds ``(feature, value, label)`` rows with present values."""
-    classes = sorted({c for p in pairs for c in p})
-    idx = {c: i for i, c in enumerate(classes)}
-    counts = class_counts(long_df.where(F.col(label).isin(*classes)), label, classes)
-    weights = [f"c{i}" for i in range(len(classes))]
-    cum = order_stats.cumulative(counts, ["feature"], "value", weights)
+    with tie and continuity corrections) for each class pair and numeric feature."""
     aggs = []
     for g1, g2 in pairs:
-        a, b = F.col(f"c{idx[g1]}"), F.col(f"c{idx[g2]}")
-        b_before = F.col(f"c{idx[g2]}_before")
+        a, b = counts.column(g1), counts.column(g2)
         t = (a + b).cast("double")
         tag = f"{g1}|{g2}"
         aggs += [F.sum(a).alias(f"n1_{tag}"), F.sum(b).alias(f"n2_{tag}"),
-                 F.sum(a * (b_before + b / 2.0)).alias(f"u_{tag}"),
+                 F.sum(a * (counts.column(g2, "_before") + b / 2.0)).alias(f"u_{tag}"),
                  F.sum(t * t * t - t).alias(f"ties_{tag}")]
-    per = cum.groupBy("feature").agg(*aggs)
+    per = counts.numeric.where("value IS NOT NULL").groupBy("feature").agg(*aggs)
     rows = per.select("feature", F.explode(F.array(*[
         F.struct(F.lit(g1).alias("group1"), F.lit(g2).alias("group2"),
                  F.col(f"n1_{g1}|{g2}").alias("n1"), F.col(f"n2_{g1}|{g2}").alias("n2"),
@@ -63,35 +86,33 @@ def mann_whitney(long_df: DataFrame, label: str, pairs: list[tuple[str, str]]) -
                        F.when(ok, p).alias("p"))
 
 
-def chi_square(long_df: DataFrame, label: str, classes: list[str]) -> DataFrame:
-    """Independence test of the label against each feature's distinct values
-    (unbinned). Uses N * (sum o^2 / (row * col) - 1), which needs only the
-    non-empty cells; a 2 x 2 table gets the continuity correction."""
-    cells = (long_df.where(F.col(label).isin(*classes))
-             .groupBy("feature", "value", label).agg(F.count(F.lit(1)).alias("o")))
-    rows_t = cells.groupBy("feature", "value").agg(F.sum("o").alias("r"))
-    cols_t = cells.groupBy("feature", label).agg(F.sum("o").alias("c"))
-    j = cells.join(rows_t, ["feature", "value"]).join(F.broadcast(cols_t), ["feature", label])
-    per = j.groupBy("feature").agg(
-        F.sum(F.col("o").cast("double") / F.col("r") * F.col("o") / F.col("c")).alias("_q"),
-        F.sum("o").alias("N"),
-        F.min(F.struct("value", label, "o")).alias("_first"))
-    dims = rows_t.groupBy("feature").agg(F.count(F.lit(1)).alias("R"), F.sum(1.0 / F.col("r")).alias("_ir"),
-                                         F.min(F.struct("value", "r")).alias("_r1"))
-    cdims = cols_t.groupBy("feature").agg(F.count(F.lit(1)).alias("C"), F.sum(1.0 / F.col("c")).alias("_ic"),
-                                          F.min(F.struct(label, "c")).alias("_c1"))
-    out = per.join(dims, "feature").join(cdims, "feature")
-    n = F.col("N").cast("double")
-    dof = (F.col("R") - 1) * (F.col("C") - 1)
-    plain = n * (F.col("_q") - 1.0)
+def chi_square(counts: ValueCounts) -> DataFrame:
+    """Independence test of the class against each feature's distinct values
+    (unbinned), missing ones left out. Uses N * (sum o^2 / (row * col) - 1), which needs
+    one pass over the counts; a 2 x 2 table gets the continuity correction."""
+    cells = counts.numeric.select("feature", F.col("value").cast("string").alias("value"), *counts.columns)
+    if counts.text is not None:
+        cells = cells.unionByName(counts.text)
+    row = sum((F.col(c) for c in counts.columns), F.lit(0))
+    per = cells.where(F.col("value").isNotNull() & (row > 0)).groupBy("feature").agg(
+        F.count("*").alias("R"), F.sum(1.0 / row).alias("ir"), F.min_by(F.array(*counts.columns), "value").alias("first"),
+        F.array(*[F.sum(c) for c in counts.columns]).alias("totals"),
+        F.array(*[F.sum(F.col(c) / row * F.col(c)) for c in counts.columns]).alias("squares"))
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda s, x: s + x)
+
+    met = F.filter(F.arrays_zip("first", "totals", "squares"), lambda c: c["totals"] > 0)
+    per = per.withColumn("met", met).withColumn("N", total(F.col("totals")))
+    dof = (F.col("R") - 1) * (F.size("met") - 1)
+    plain = F.col("N") * (total(F.transform("met", lambda c: c["squares"] / c["totals"])) - 1.0)
     # 2 x 2: every cell deviates from its expectation by the same d.
-    first_hit = (F.col("_first.value") == F.col("_r1.value")) & (F.col(f"_first.{label}") == F.col(f"_c1.{label}"))
-    o11 = F.when(first_hit, F.col("_first.o")).otherwise(F.lit(0)).cast("double")
-    e11 = F.col("_r1.r") * F.col(f"_c1.c") / n
-    d = F.abs(o11 - e11)
-    yates = F.pow(F.greatest(d - F.least(F.lit(0.5), d), F.lit(0.0)), 2) * n * F.col("_ir") * F.col("_ic")
-    stat = F.when(dof == 1, yates).otherwise(plain)
-    out = out.select("feature", F.greatest(stat, F.lit(0.0)).alias("statistic"), dof.cast("long").alias("dof"))
+    cell = F.col("met")[0]
+    d = F.abs(cell["first"] - total(F.col("first")) * cell["totals"] / F.col("N"))
+    yates = F.pow(F.greatest(d - 0.5, F.lit(0.0)), 2) * F.col("N") * F.col("ir") * total(
+        F.transform("met", lambda c: 1.0 / c["totals"]))
+    out = per.select("feature", F.greatest(F.when(dof == 1, yates).otherwise(plain), F.lit(0.0)).alias("statistic"),
+                     dof.cast("long").alias("dof"))
     return out.where(F.col("dof") >= 1).withColumn("p", chi2_sf(F.col("statistic"), F.col("dof").cast("double")))
 
 
@@ -103,43 +124,32 @@ def _impurity(counts: list[Column], kind: str) -> Column:
     return sum(terms, F.lit(0.0))
 
 
-def split_impurity(numeric_long: DataFrame, text_long: DataFrame | None, label: str,
-                   classes: list[str]) -> DataFrame:
-    """``(feature, gini, entropy)``: weighted impurity of the label given each
+def split_impurity(counts: ValueCounts) -> DataFrame:
+    """``(feature, gini, entropy)``: weighted impurity of the class given each
     feature. Numeric features: the best binary cut x <= c (each measure
     minimised separately), missing rows left out. Text features: one part
     per value, missing as its own part."""
-    k = len(classes)
-    cc = [f"c{i}" for i in range(k)]
-    counts = class_counts(numeric_long.where(F.col("value").isNotNull()), label, classes)
-    cum = order_stats.cumulative(counts, ["feature"], "value", cc)
-    totals = counts.groupBy("feature").agg(*[F.sum(c).alias(f"T{c}") for c in cc],
-                                           F.max("value").alias("_max"))
-    j = cum.join(F.broadcast(totals), "feature")
+    cc = counts.columns
+    present = counts.numeric.where("value IS NOT NULL")
+    totals = present.groupBy("feature").agg(*[F.sum(c).alias(f"T{c}") for c in cc], F.max("value").alias("_max"))
+    j = present.join(F.broadcast(totals), "feature")
     left = [F.col(f"{c}_before") + F.col(c) for c in cc]
     right = [F.col(f"T{c}") - l for c, l in zip(cc, left)]
     nl = sum(left, F.lit(0))
     nr = sum(right, F.lit(0))
-    nt = nl + nr
     cut = F.col("value") < F.col("_max")
     whole = [F.col(f"T{c}") for c in cc]
-    out = {}
-    for kind in ("gini", "entropy"):
-        w = (nl * _impurity(left, kind) + nr * _impurity(right, kind)) / nt
-        out[kind] = F.min(F.when(cut, w)).alias(f"_{kind}_cut")
-    num = j.groupBy("feature", *[f"T{c}" for c in cc]).agg(out["gini"], out["entropy"])
-    num = num.select("feature",
-                     F.coalesce("_gini_cut", _impurity(whole, "gini")).alias("gini"),
-                     F.coalesce("_entropy_cut", _impurity(whole, "entropy")).alias("entropy"))
-    if text_long is None:
+    out = [F.min(F.when(cut, (nl * _impurity(left, kind) + nr * _impurity(right, kind)) / (nl + nr))).alias(f"_{kind}_cut")
+           for kind in ("gini", "entropy")]
+    num = j.groupBy("feature", *[f"T{c}" for c in cc]).agg(*out).select(
+        "feature", F.coalesce("_gini_cut", _impurity(whole, "gini")).alias("gini"),
+        F.coalesce("_entropy_cut", _impurity(whole, "entropy")).alias("entropy"))
+    if counts.text is None:
         return num
-    tc = class_counts(text_long, label, classes)
     cnt = [F.col(c) for c in cc]
     n_v = sum(cnt, F.lit(0))
-    txt = tc.groupBy("feature").agg(
-        (F.sum(n_v * _impurity(cnt, "gini")) / F.sum(n_v)).alias("gini"),
-        (F.sum(n_v * _impurity(cnt, "entropy")) / F.sum(n_v)).alias("entropy"))
-    return num.unionByName(txt)
+    return num.unionByName(counts.text.groupBy("feature").agg(
+        *[(F.sum(n_v * _impurity(cnt, kind)) / F.sum(n_v)).alias(kind) for kind in ("gini", "entropy")]))
 
 
 # ---- information value -------------------------------------------------------
@@ -181,26 +191,19 @@ def _greedy_bins(pdf: pd.DataFrame, max_bins: int, min_share: float) -> list[flo
     return sorted(cuts)
 
 
-def information_value(numeric_long: DataFrame, text_long: DataFrame | None, label: str,
-                      event: str, non_event: str, bins: int = 10, candidates: int = 100,
+def information_value(counts: ValueCounts, event: str, non_event: str, bins: int = 10, candidates: int = 100,
                       min_share: float = 0.05) -> DataFrame:
     """IV = sum over bins of (p_event - p_non) * ln(p_event / p_non), with
     supervised bins for numeric features (greedy Gini splits over at most
-    ``candidates`` quantile buckets), one bin per text value, and missing as
+    ``candidates`` equally full buckets), one bin per text value, and missing as
     its own bin. An empty class cell counts as 1. Sorted by IV descending."""
-    spark = numeric_long.sparkSession
-    y = F.when(F.col(label) == event, 1).when(F.col(label) == non_event, 0)
-    nl = numeric_long.withColumn("_y", y).where(F.col("_y").isNotNull())
-    probs = [i / candidates for i in range(1, candidates)]
-    edges = nl.where(F.col("value").isNotNull()).groupBy("feature").agg(
-        F.array_distinct(F.percentile_approx("value", probs, 10_000)).alias("_edges"))
-    # One row of at most ``candidates`` edges per feature.
-    b = nl.join(F.broadcast(edges), "feature", "left")
-    bucket = F.when(F.col("value").isNull(), F.lit(-1)).otherwise(
-        F.size(F.filter("_edges", lambda e: e < F.col("value"))))
-    hist = b.groupBy("feature", bucket.alias("bucket")).agg(
-        F.sum("_y").alias("ev"), F.sum(1 - F.col("_y")).alias("ne"),
-        F.max("value").alias("upper"))
+    ev, ne = counts.column(event), counts.column(non_event)
+    both = counts.numeric.where(ev + ne > 0)
+    totals = both.where("value IS NOT NULL").groupBy("feature").agg(F.sum(ev + ne).alias("_n"))
+    before = counts.column(event, "_before") + counts.column(non_event, "_before")
+    bucket = F.when(F.col("value").isNull(), F.lit(-1)).otherwise(F.floor(before * candidates / F.col("_n")))
+    hist = both.join(F.broadcast(totals), "feature", "left").groupBy("feature", bucket.alias("bucket")).agg(
+        F.sum(ev).alias("ev"), F.sum(ne).alias("ne"), F.max("value").alias("upper"))
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         present = pdf[pdf["bucket"] >= 0]
@@ -212,10 +215,9 @@ def information_value(numeric_long: DataFrame, text_long: DataFrame | None, labe
     final_bin = F.when(F.col("bucket") < 0, F.lit(-1)).otherwise(
         F.size(F.filter("cuts", lambda c: c < F.col("upper"))))
     binned = hb.groupBy("feature", final_bin.alias("bin")).agg(F.sum("ev").alias("ev"), F.sum("ne").alias("ne"))
-    if text_long is not None:
-        tl = text_long.withColumn("_y", y).where(F.col("_y").isNotNull())
-        tb = tl.groupBy("feature", F.coalesce(F.col("value"), F.lit("\u0000missing")).alias("bin")).agg(
-            F.sum("_y").alias("ev"), F.sum(1 - F.col("_y")).alias("ne"))
+    if counts.text is not None:
+        tb = counts.text.where(ev + ne > 0).select(
+            "feature", F.coalesce("value", F.lit("\u0000missing")).alias("bin"), ev.alias("ev"), ne.alias("ne"))
         binned = binned.withColumn("bin", F.col("bin").cast("string")).unionByName(tb)
     tot = binned.groupBy("feature").agg(F.sum("ev").alias("TE"), F.sum("ne").alias("TN"))
     j = binned.join(tot, "feature")
@@ -228,27 +230,22 @@ def information_value(numeric_long: DataFrame, text_long: DataFrame | None, labe
 
 # ---- per-feature report ------------------------------------------------------
 
-def feature_report(numeric_long: DataFrame, text_long: DataFrame | None, distinct: DataFrame, label: str,
-                   classes: list[str], pairs: list[tuple[str, str]], event: str,
-                   non_event: str) -> DataFrame:
+def feature_report(counts: ValueCounts, pairs: list[tuple[str, str]], event: str, non_event: str) -> DataFrame:
     """One row per feature: information value (``event`` against
     ``non_event``), conditional Gini and entropy, distinct count, the rank-sum
     U and p-value of each class pair (numeric features) and the chi-square p-value
-    of the label against the feature's values. Every metric is its own small
-    per-feature aggregate; they are joined on the feature name."""
-    iv = information_value(numeric_long, text_long, label, event, non_event).select("feature", "iv")
-    imp = split_impurity(numeric_long, text_long, label, classes)
-    mw = mann_whitney(numeric_long.where(F.col("value").isNotNull()), label, pairs).withColumn(
-        "pair", F.concat_ws("_", "group1", "group2"))
+    of the class against the feature's values. Every metric is its own small
+    aggregate of the counts; they are joined on the feature name."""
+    counts = replace(counts, numeric=cut_lineage(counts.numeric))
+    distinct = counts.numeric.groupBy("feature").agg(F.count("value").alias("distinct"))
+    if counts.text is not None:
+        distinct = distinct.unionByName(counts.text.groupBy("feature").agg(F.count("value").alias("distinct")))
     names = [f"{a}_{b}" for a, b in pairs]
-    mw_wide = mw.groupBy("feature").pivot("pair", names).agg(F.first("u").alias("u"), F.first("p").alias("p"))
-    tests = [F.col(f"{name}_{x}").alias(f"{x}_{name}") for name in names for x in ("u", "p")]
-    as_text = numeric_long.select(label, "feature", (F.col("value") + F.lit(0.0)).cast("string").alias("value"))
-    if text_long is not None:
-        as_text = as_text.unionByName(text_long.select(label, "feature", "value"))
-    chi = chi_square(as_text.where(F.col("value").isNotNull()), label, classes).select(
-        "feature", F.col("p").alias("chi2_p"))
+    ranks = rank_sums(counts, pairs).withColumn("pair", F.concat_ws("_", "group1", "group2")).groupBy("feature").pivot(
+        "pair", names).agg(F.first("u").alias("u"), F.first("p").alias("p"))
     out = distinct
-    for t in (iv, imp, mw_wide, chi):
-        out = out.join(t, "feature", "left")
+    for metric in (information_value(counts, event, non_event).select("feature", "iv"), split_impurity(counts), ranks,
+                   chi_square(counts).select("feature", F.col("p").alias("chi2_p"))):
+        out = out.join(metric, "feature", "left")
+    tests = [F.col(f"{name}_{x}").alias(f"{x}_{name}") for name in names for x in ("u", "p")]
     return out.select("feature", "iv", "gini", "entropy", "distinct", *tests, "chi2_p")

@@ -52,6 +52,17 @@ def test_average_ranks_match_pandas(spark):
     assert got == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("range_rows", [7, 1000])
+def test_running_counts_over_many_ranges(spark, range_rows):
+    rng = np.random.default_rng(8)
+    rows = [(key, float(v), int(n)) for key in ("a", "b", None) for v, n in enumerate(rng.integers(1, 9, 60))]
+    rows += [("a", None, 3), ("c", 1.0, 2)]
+    got = order_stats.cumulative(spark.createDataFrame(rows, "key string, value double, n long"), ["key"], "value", ["n"],
+                                 range_rows)
+    expected = {(k, v): sum(m for j, w, m in rows if j == k and w is not None and (v is None or w < v)) for k, v, _ in rows}
+    assert {(r.key, r.value): r.n_before for r in got.collect()} == expected
+
+
 def test_mann_whitney_u_brute_force(spark):
     rng = np.random.default_rng(5)
     a = np.round(rng.normal(0, 1, 40), 1)
@@ -118,3 +129,22 @@ def test_pooled_moments_equal_direct(spark):
         assert pooled[g][0] == direct[g][0]
         assert pooled[g][1] == pytest.approx(direct[g][1])
         assert pooled[g][2] == pytest.approx(direct[g][2])
+
+
+def test_chi_square_against_a_full_table(spark):
+    rng = np.random.default_rng(6)
+    rows = [(f, str(rng.integers(0, k)), str(rng.integers(0, 3))) for f, k in (("wide", 5), ("narrow", 2)) for _ in range(300)]
+    rows += [("pair", str(int(i % 3 > 0)), str(i % 2)) for i in range(45)] + [("pair", None, "2"), ("same", "x", "0")]
+    long = spark.createDataFrame(rows, "feature string, value string, label string")
+    numbers = spark.createDataFrame([], "feature string, value double, label string")
+    got = {r.feature: r for r in screening.chi_square(screening.count_values(numbers, long, "label", ["0", "1", "2"])).collect()}
+    assert set(got) == {"wide", "narrow", "pair"}
+    for name in got:
+        cells = pd.DataFrame([(value, label) for f, value, label in rows if f == name and value is not None])
+        table = cells.value_counts().unstack(fill_value=0).to_numpy(float)
+        expected = np.outer(table.sum(axis=1), table.sum(axis=0)) / table.sum()
+        off = np.abs(table - expected)
+        if table.shape == (2, 2):
+            off = np.maximum(off - 0.5, 0)
+        assert got[name].dof == (table.shape[0] - 1) * (table.shape[1] - 1)
+        assert got[name].statistic == pytest.approx((off ** 2 / expected).sum())
