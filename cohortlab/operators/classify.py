@@ -16,16 +16,19 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import Model
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC,
-                                       MultilayerPerceptronClassifier, NaiveBayes, OneVsRest,
-                                       RandomForestClassifier)
+                                       NaiveBayes, OneVsRest, RandomForestClassifier)
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.operators import network
 from cohortlab.session import cut_lineage
 
+# Hidden layers of the diagnosis network.
+HIDDEN_UNITS = [32, 32]
+
 
 def assemble(df: DataFrame, cols: list[str], out: str = "features") -> DataFrame:
     return VectorAssembler(inputCols=cols, outputCol=out).transform(df)
@@ -153,6 +156,10 @@ def fit_predict(name: str, train: DataFrame, test: DataFrame, cols: list[str], k
         te = test.select("row_id", "label", fourier_features(cols).alias("features"))
         m = OneVsRest(classifier=LinearSVC(maxIter=50, regParam=0.01)).fit(tr)
         return _finish(m.transform(te), k, None)
+    if name == "neural_network":
+        # Training ends by the loss on a share of the rows that the network doesn't learn from.
+        net, _ = network.train_network(network.with_parts(train, cols, seed + 1), "row_id", HIDDEN_UNITS, k, seed=seed)
+        return network.predict(test.select("row_id", "label", F.array(*cols).alias("x")), net)
     tr, te = assemble(train, cols), assemble(test, cols)
     if name == "regularized_boosting":
         booster = fit_softmax_booster(tr, k)
@@ -168,9 +175,6 @@ def fit_predict(name: str, train: DataFrame, test: DataFrame, cols: list[str], k
         est, prob = RandomForestClassifier(numTrees=100, maxDepth=12, seed=seed), "probability"
     elif name == "gradient_boosting":
         est, prob = OneVsRest(classifier=GBTClassifier(maxIter=30, maxDepth=4, seed=seed)), None
-    elif name == "neural_network":
-        est, prob = MultilayerPerceptronClassifier(layers=[len(cols), 32, 32, k], maxIter=200,
-                                                   seed=seed), "probability"
     else:
         raise ValueError(f"unknown model {name}")
     return _finish(est.fit(tr).transform(te), k, prob)
