@@ -33,6 +33,14 @@ def test_histogram_edges(spark):
     assert got == expected
 
 
+def test_histogram_rows_leave_the_tasks_counted(spark):
+    df = spark.createDataFrame([(-0.0, None), (3.0, 5.0), (10.0, float("nan"))], "x double, y double")
+    counted = profile.histogram(df)
+    assert "Expand" not in counted._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, counted.collect())) == [
+        ("x", 1, 0.0, 10.0, 1), ("x", 4, 0.0, 10.0, 1), ("x", 10, 0.0, 10.0, 1), ("y", 1, 5.0, 5.0, 1)]
+
+
 def test_forest_goes_on_until_the_change_grows(spark):
     rows = [(i, float(i), None if i % 3 == 0 else 2.0 * i, None if i % 4 == 1 else 50.0 - i) for i in range(60)]
     table = spark.createDataFrame(rows, "row_id long, a double, b double, c double")
