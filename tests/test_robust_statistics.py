@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import statistics
+
 from pyspark.sql import functions as F
 
 from cohortlab.operators import cohorts, impute, profile, screening
@@ -41,6 +43,19 @@ def test_histogram_rows_leave_the_tasks_counted(spark):
         ("x", 1, 0.0, 10.0, 1), ("x", 4, 0.0, 10.0, 1), ("x", 10, 0.0, 10.0, 1), ("y", 1, 5.0, 5.0, 1)]
 
 
+def test_a_profile_follows_from_stored_value_counts(spark):
+    df = spark.createDataFrame([(float(i % 7), None if i % 3 else 5.0, f"t{i % 4}") for i in range(100)],
+                               "x double, y double, z string")
+    profiled = profile.column_profile(df)
+    assert profiled._jdf.queryExecution().optimizedPlan().toString().count("Expand") == 1
+    got = {r.feature: r for r in profiled.collect()}
+    x = [float(i % 7) for i in range(100)]
+    assert got["x"].distinct == 7 and got["x"].mean == sum(x) / 100
+    assert abs(got["x"]["std"] - statistics.stdev(x)) < 1e-12
+    assert (got["y"].distinct, got["y"]["std"], got["y"].p50, got["y"].top1) == (1, 0.0, 5.0, None)
+    assert (got["z"].distinct, got["z"].top1, got["z"].top4, got["z"].top5) == (4, "t0", "t3", None)
+
+
 def test_forest_goes_on_until_the_change_grows(spark):
     rows = [(i, float(i), None if i % 3 == 0 else 2.0 * i, None if i % 4 == 1 else 50.0 - i) for i in range(60)]
     table = spark.createDataFrame(rows, "row_id long, a double, b double, c double")
