@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 
-from cohortlab.operators import comoments
+from cohortlab.operators import comoments, correlate
 from cohortlab.plans import impute_jobs
 from cohortlab.session import COMPILED_BYTECODE
 from cohortlab.sources import tables
@@ -42,6 +43,18 @@ def test_wide_visit_tables_run_compiled_unless_the_session_decides(spark, tmp_pa
         spark.conf.unset(LIMIT) if before is None else spark.conf.set(LIMIT, before)
 
 
+def test_rank_correlation_reads_the_table_once(counted):
+    df, read = counted
+    found = correlate.spearman_pairs(df, [("a", "b"), ("a", "c")]).toPandas().set_index("b")
+    assert read.value == 40
+    plain = pd.DataFrame([(float(i % 7), float(i * i % 11) if i % 5 else None, None if i % 4 == 0 else float(i % 7 + i % 2))
+                          for i in range(40)], columns=["a", "b", "c"], dtype=float)
+    for other in ("b", "c"):
+        ranks = plain[["a", other]].dropna().rank()
+        assert found.loc[other, "n"] == len(ranks)
+        assert found.loc[other, "r"] == pytest.approx(ranks["a"].corr(ranks[other]))
+
+
 def test_choosing_predictors_reads_the_table_three_times(counted):
     df, read = counted
     assert impute_jobs._predictors(df) == {"b": [], "c": ["a"]}
