@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
+from pyspark.ml.clustering import KMeans
+from pyspark.sql import functions as F
 
-from cohortlab.operators import comoments, correlate
+from cohortlab.operators import cluster, comoments, correlate
 from cohortlab.plans import impute_jobs
 from cohortlab.session import COMPILED_BYTECODE
 from cohortlab.sources import tables
@@ -65,3 +67,18 @@ def test_column_means_leave_missing_values_out(spark):
     df = spark.createDataFrame([(1.0, None), (float("nan"), None), (4.0, None)], "x double, y double")
     assert comoments.column_means(df, ["x", "y"]) == (3, {"x": (2, 2.5), "y": (0, None)})
     assert comoments.column_means(df.where("false"), ["x"]) == (0, {"x": (0, None)})
+
+
+def test_kmeans_fits_uncached_vectors(spark, monkeypatch):
+    levels, fit = [], KMeans.fit
+
+    def watched(self, data, *args):
+        levels.append((data.storageLevel.useMemory, data.columns))
+        return fit(self, data, *args)
+
+    monkeypatch.setattr(KMeans, "fit", watched)
+    df = spark.range(30).select("id", (F.col("id") % 3 * 10.0 + F.col("id") / 100).alias("x"))
+    found = cluster.kmeans(df, ["x"], 3, seeds=(1, 2))
+    assert levels == [(False, ["__features"])] * 2
+    assert found.columns == ["id", "x", "cluster"]
+    assert found.groupBy(F.col("id") % 3).agg(F.count_distinct("cluster").alias("n")).agg(F.sum("n")).first()[0] == 3
