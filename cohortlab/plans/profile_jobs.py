@@ -138,7 +138,8 @@ def average_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     nl = profile.numeric_long(df, double_columns(df), ["row_id"]).where(F.col("value").isNotNull())
     counts = order_stats.value_counts(nl, ["feature"], "value")
     ranks = order_stats.average_ranks(counts, ["feature"], "value")
-    return nl.join(ranks, ["feature", "value"]).select("row_id", "feature", "rank")
+    # There are far fewer distinct values than cells, so only they are held and the cells need no sorting.
+    return nl.join(ranks.hint("shuffle_hash"), ["feature", "value"]).select("row_id", "feature", "rank")
 
 
 def align_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

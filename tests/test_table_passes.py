@@ -8,7 +8,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from cohortlab.operators import cluster, comoments, correlate
-from cohortlab.plans import impute_jobs
+from cohortlab.plans import impute_jobs, profile_jobs
 from cohortlab.session import COMPILED_BYTECODE
 from cohortlab.sources import tables
 
@@ -82,3 +82,11 @@ def test_kmeans_fits_uncached_vectors(spark, monkeypatch):
     assert levels == [(False, ["__features"])] * 2
     assert found.columns == ["id", "x", "cluster"]
     assert found.groupBy(F.col("id") % 3).agg(F.count_distinct("cluster").alias("n")).agg(F.sum("n")).first()[0] == 3
+
+
+def test_ranks_reach_the_cells_without_sorting_them(spark, tmp_path):
+    spark.createDataFrame([(1, 10.0), (2, 20.0), (3, 20.0), (4, 30.0), (5, None)], "row_id long, x double").write.parquet(
+        f"{tmp_path}/visit_records.parquet")
+    ranks = profile_jobs.average_rank(spark, str(tmp_path))
+    assert "SortMergeJoin" not in ranks._jdf.queryExecution().executedPlan().toString()
+    assert {r["row_id"]: r["rank"] for r in ranks.collect()} == {1: 1.0, 2: 2.5, 3: 2.5, 4: 4.0}
