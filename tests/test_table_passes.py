@@ -87,6 +87,11 @@ def test_kmeans_fits_uncached_vectors(spark, monkeypatch):
 def test_ranks_reach_the_cells_without_sorting_them(spark, tmp_path):
     spark.createDataFrame([(1, 10.0), (2, 20.0), (3, 20.0), (4, 30.0), (5, None)], "row_id long, x double").write.parquet(
         f"{tmp_path}/visit_records.parquet")
-    ranks = profile_jobs.average_rank(spark, str(tmp_path))
-    assert "SortMergeJoin" not in ranks._jdf.queryExecution().executedPlan().toString()
-    assert {r["row_id"]: r["rank"] for r in ranks.collect()} == {1: 1.0, 2: 2.5, 3: 2.5, 4: 4.0}
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(threshold, -1)  # as for a table too large to send to every task
+    try:
+        ranks = profile_jobs.average_rank(spark, str(tmp_path))
+        assert "SortMergeJoin" not in ranks._jdf.queryExecution().executedPlan().toString()
+        assert {r["row_id"]: r["rank"] for r in ranks.collect()} == {1: 1.0, 2: 2.5, 3: 2.5, 4: 4.0}
+    finally:
+        spark.conf.unset(threshold)
