@@ -63,6 +63,14 @@ def test_choosing_predictors_reads_the_table_three_times(counted):
     assert read.value == 3 * 40
 
 
+def test_known_means_save_a_pass_of_the_correlations(counted):
+    df, read = counted
+    _, means = comoments.column_means(df, ["a", "b", "c"])
+    found = correlate.pearson_matrix(df, ["a", "b", "c"], means).collect()
+    assert read.value == 2 * 40
+    assert sorted(found) == sorted(correlate.pearson_matrix(df, ["a", "b", "c"]).collect())
+
+
 def test_column_means_leave_missing_values_out(spark):
     df = spark.createDataFrame([(1.0, None), (float("nan"), None), (4.0, None)], "x double, y double")
     assert comoments.column_means(df, ["x", "y"]) == (3, {"x": (2, 2.5), "y": (0, None)})
